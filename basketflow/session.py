@@ -112,3 +112,37 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Operators that run Python inside tasks (Arrow-batched pandas functions)
+    call this once per SparkContext; the zipped package is distributed by
+    Spark itself, so it also reaches executors of a cluster.
+    """
+    import os
+    import sys
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="basketflow-pyfiles-")
+    archive = os.path.join(folder, "basketflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    if os.path.dirname(package_dir) not in sys.path:
+        sys.path.append(os.path.dirname(package_dir))
+    _SHIPPED.add(key)
