@@ -98,3 +98,17 @@ def shard_split(df: DataFrame, key_cols: list[str], shard_rows: int = 100_000, t
     return numbered.select(*df.columns, shard.alias("shard"),
                            F.when(shard.isin(*held), F.lit("validation")).otherwise(F.lit("train")).alias("split")
                            if held else F.lit("train").alias("split"))
+
+
+def _train_sql() -> str:
+    from basketflow.operators.splits import TRAIN_SPLIT_SQL
+    return TRAIN_SPLIT_SQL
+
+
+# Reference SQL (DuckDB): training rows with their item's share of all rows.
+SAMPLING_PROBABILITY_SQL = f"""
+    WITH t AS ({_train_sql()})
+    SELECT user_id, item_id,
+           count(*) OVER (PARTITION BY item_id) / count(*) OVER () AS candidate_sampling_probability
+    FROM t
+"""

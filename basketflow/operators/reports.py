@@ -221,3 +221,43 @@ def top_product_names(counts: DataFrame, n: int = 150) -> DataFrame:
     top = counts.orderBy(F.col("count").desc(), F.col("name").asc()).limit(n)
     w = Window.orderBy(F.col("count").desc(), F.col("name").asc())
     return top.select("name", "count", (F.row_number().over(w) - 1).cast("int").alias("rank"))
+
+
+def _curated_sql():
+    from basketflow.operators.curation import (CURATED_LINES_SQL, CURATED_ORDERS_SQL,
+                                               CURATED_PRODUCT_ATTRIBUTES_SQL)
+    return CURATED_LINES_SQL, CURATED_ORDERS_SQL, CURATED_PRODUCT_ATTRIBUTES_SQL
+
+
+# Reference SQL (DuckDB) for the sales and word-cloud reports at default scope.
+SALES_BY_CATEGORY_TIME_SQL = """
+    WITH l AS ({0}), o AS ({1}), a AS ({2})
+    SELECT a.category_name, CAST(dayofweek(timezone('UTC', o."timestamp")) + 1 AS INTEGER) AS dow,
+           CAST(hour(timezone('UTC', o."timestamp")) AS INTEGER) AS hod, count(*) AS times
+    FROM l JOIN o USING (order_id) LEFT JOIN a ON a.gtin = l.gtin
+    WHERE l.has_gtin = 1
+    GROUP BY ALL
+""".format(*_curated_sql())
+
+PRODUCT_NAME_COUNTS_SQL = """
+    WITH l AS ({0}),
+    per AS (SELECT gtin, max(product_name) AS name, count(*) AS n FROM l
+            WHERE has_gtin = 1 AND gtin IS NOT NULL GROUP BY gtin)
+    SELECT name, CAST(sum(n) AS BIGINT) AS count FROM per WHERE name IS NOT NULL GROUP BY name
+""".format(_curated_sql()[0])
+
+TOP_PRODUCT_NAMES_SQL = f"""
+    WITH c AS ({PRODUCT_NAME_COUNTS_SQL})
+    SELECT name, count, CAST(row_number() OVER (ORDER BY count DESC, name) - 1 AS INTEGER) AS rank
+    FROM c ORDER BY count DESC, name LIMIT 150
+"""
+
+PRODUCT_AGE_HISTOGRAM_SQL = """
+    WITH a AS ({0}), coded AS (SELECT age / 365.0 AS y FROM a WHERE gtin IS NOT NULL),
+    bins AS (SELECT b AS bin, b / 5.0 AS lower, (b + 1) / 5.0 AS upper FROM range(12) t(b))
+    SELECT CAST(bin AS INTEGER) AS bin, lower, upper,
+           (SELECT count(*) FROM coded WHERE y >= lower AND (y < upper OR (bin = 11 AND y <= upper))) AS products,
+           (SELECT count(*) FROM coded WHERE y >= lower AND (y < upper OR (bin = 11 AND y <= upper)))
+             / (SELECT count(*) FROM coded) AS share
+    FROM bins
+""".format(_curated_sql()[2])

@@ -140,6 +140,11 @@ def context_holdout_queries(purchases: DataFrame, eligible: DataFrame) -> DataFr
                        utc_hour(F.col("timestamp")).alias("hod")).distinct()
 
 
+def _attributes_sql() -> str:
+    from basketflow.operators.curation import CURATED_PRODUCT_ATTRIBUTES_SQL
+    return CURATED_PRODUCT_ATTRIBUTES_SQL
+
+
 # Reference SQL (DuckDB) for the datasets at default scope and thresholds.
 
 VALID_PURCHASES_SQL = """
@@ -193,3 +198,23 @@ CONTEXT_HOLDOUT_QUERIES_SQL = f"""
            CAST(hour(timezone('UTC', p.registered_at)) AS INTEGER) AS hod
     FROM p JOIN e ON p.user_id = e.user_id AND p.order_id = e.last_order_id
 """
+
+CONTEXT_TRAIN_SPLIT_SQL = f"""
+    WITH p AS ({VALID_PURCHASES_SQL}), e AS ({ELIGIBLE_USERS_SQL}),
+    a AS (SELECT * FROM ({_attributes_sql()}) WHERE gtin IS NOT NULL)
+    SELECT DISTINCT p.user_id,
+           CAST(dayofweek(timezone('UTC', p.registered_at)) + 1 AS INTEGER) AS dow,
+           CAST(hour(timezone('UTC', p.registered_at)) AS INTEGER) AS hod,
+           p.item_id, coalesce(p.partner_id, -1) AS partner_id, coalesce(a.category_id, -1) AS category_id,
+           coalesce(a.brand_id, -1) AS brand_id, coalesce(a.age, 1000) AS age
+    FROM p JOIN e ON p.user_id = e.user_id AND p.order_id != e.last_order_id
+    LEFT JOIN a ON a.gtin = p.item_id
+"""
+
+CANDIDATE_ITEMS_SQL = f"""
+    WITH p AS ({VALID_PURCHASES_SQL}), e AS ({ELIGIBLE_USERS_SQL}), a AS ({_attributes_sql()}),
+    items AS (SELECT DISTINCT item_id FROM p WHERE user_id IN (SELECT user_id FROM e))
+    SELECT i.item_id, coalesce(CAST(a.category_id AS VARCHAR), '') AS category_id,
+           coalesce(CAST(a.brand_id AS VARCHAR), '') AS brand_id, CAST(a.age AS VARCHAR) AS age
+    FROM items i JOIN a ON a.gtin = i.item_id
+"""

@@ -27,7 +27,8 @@ def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout queries with their user's vocabulary index (0 when unseen)."""
     ds = Datasets(spark, data_dir)
     vocab = context_vocabulary(ds.context_train())
-    return features.index_ids(ds.context_queries(), vocab, "user_id").select("user_id", "dow", "hod", "user_idx")
+    return features.index_ids(ds.context_queries(), vocab, "user_id", out="user_idx").select(
+        "user_id", "dow", "hod", "user_idx")
 
 
 def context_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
