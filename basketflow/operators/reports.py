@@ -261,3 +261,152 @@ PRODUCT_AGE_HISTOGRAM_SQL = """
              / (SELECT count(*) FROM coded) AS share
     FROM bins
 """.format(_curated_sql()[2])
+
+
+def _current_sql() -> str:
+    from basketflow.operators.curation import CURRENT_ORDERS_SQL
+    return CURRENT_ORDERS_SQL
+
+
+def _month_filters() -> str:
+    parts = []
+    for ym in PROFILE_MONTHS:
+        y, m = (int(x) for x in ym.split("-"))
+        nxt = f"{y + (m == 12)}-{(m % 12) + 1:02d}-01"
+        col = ym.replace("-", "_")
+        parts.append(f"count(*) FILTER (WHERE market AND d >= DATE '{ym}-01' AND d < DATE '{nxt}') "
+                     f"AS market_orders_{col}")
+    for ym in PROFILE_MONTHS:
+        y, m = (int(x) for x in ym.split("-"))
+        nxt = f"{y + (m == 12)}-{(m % 12) + 1:02d}-01"
+        col = ym.replace("-", "_")
+        parts.append(f"count(*) FILTER (WHERE d >= DATE '{ym}-01' AND d < DATE '{nxt}') AS orders_{col}")
+    return ",\n           ".join(parts)
+
+
+_MONTH_COLUMNS = ", ".join(f"coalesce(a.market_orders_{ym.replace('-', '_')}, 0) AS market_orders_{ym.replace('-', '_')}"
+                           for ym in PROFILE_MONTHS) + ", " + ", ".join(
+    f"coalesce(a.orders_{ym.replace('-', '_')}, 0) AS orders_{ym.replace('-', '_')}" for ym in PROFILE_MONTHS)
+
+# Reference SQL (DuckDB) for the customer reports with their default parameters.
+USER_ORDER_PROFILE_SQL = f"""
+    WITH cur AS ({_current_sql()}),
+    c AS (SELECT "user".id AS user_id, registered_date AS d, business_type.business_type_id = 2 AS market,
+                 restaurant.name AS store, is_first_confirmed_order_user AS flag
+          FROM cur WHERE order_status = 'CONFIRMED' AND "user".id IS NOT NULL),
+    top AS (
+      SELECT user_id, store AS top_market FROM (
+        SELECT user_id, store, count(*) AS n FROM c
+        WHERE market AND d BETWEEN DATE '2020-09-01' AND DATE '2021-09-30' GROUP BY ALL)
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, store ASC NULLS FIRST) = 1),
+    firsts AS (
+      SELECT user_id, min(CASE WHEN market THEN d END) AS fm, min(CASE WHEN flag = 1 THEN d END) AS fo
+      FROM c WHERE d <= DATE '2021-09-30' GROUP BY user_id),
+    w AS (
+      SELECT c.*, t.top_market, f.fm, CAST(date_trunc('month', c.d) AS DATE) AS m
+      FROM c JOIN top t USING (user_id) LEFT JOIN firsts f USING (user_id)
+      WHERE c.d BETWEEN DATE '2020-09-01' AND DATE '2021-10-04'),
+    a AS (
+      SELECT user_id, count(*) AS total_orders, count(DISTINCT m) AS months_with_orders,
+           count(*) FILTER (WHERE d > fm) AS total_orders_after_first_market,
+           count(DISTINCT m) FILTER (WHERE d > fm) AS months_with_orders_after_first_market,
+           count(*) FILTER (WHERE market) AS total_orders_markets,
+           count(DISTINCT m) FILTER (WHERE market) AS market_months,
+           count(DISTINCT m) FILTER (WHERE market AND store = top_market) AS months_most_freq,
+           count(*) FILTER (WHERE market AND store = top_market) AS orders_most_freq,
+           {_month_filters()}
+      FROM w GROUP BY user_id)
+    SELECT t.user_id, u.country.country_name AS country_name, t.top_market,
+           f.fo AS first_order_date, CAST(date_trunc('month', f.fo) AS DATE) AS first_order_month,
+           f.fm AS first_market_order_date, CAST(date_trunc('month', f.fm) AS DATE) AS first_market_order_month,
+           coalesce(a.total_orders, 0) AS total_orders, coalesce(a.months_with_orders, 0) AS months_with_orders,
+           coalesce(a.total_orders_after_first_market, 0) AS total_orders_after_first_market,
+           coalesce(a.months_with_orders_after_first_market, 0) AS months_with_orders_after_first_market,
+           coalesce(a.total_orders_markets, 0) AS total_orders_markets,
+           coalesce(a.months_most_freq, 0) AS months_most_freq, coalesce(a.orders_most_freq, 0) AS orders_most_freq,
+           a.orders_most_freq / nullif(a.total_orders_markets, 0) AS pct_orders_most_freq,
+           a.months_most_freq / nullif(a.market_months, 0) AS pct_months_most_freq,
+           {_MONTH_COLUMNS}
+    FROM top t LEFT JOIN firsts f USING (user_id) LEFT JOIN a USING (user_id) LEFT JOIN dim_user u USING (user_id)
+"""
+
+SEGMENT_USERS_SQL = f"""
+    WITH p AS ({USER_ORDER_PROFILE_SQL})
+    SELECT user_id,
+           CASE WHEN contains(top_market, 'Despensa Express') THEN 'Despensa Express' ELSE top_market END AS top_market,
+           total_orders_markets,
+           CASE WHEN total_orders_markets BETWEEN 1 AND 5 THEN CAST(total_orders_markets AS VARCHAR) ELSE '6+' END
+             AS order_band,
+           market_orders_2021_08 > 0 AS active_focus, market_orders_2021_08 AS orders_focus,
+           coalesce(first_market_order_month = first_order_month, false) AS is_acq,
+           CASE WHEN first_market_order_month IS NULL OR first_market_order_month < DATE '2020-09-01'
+                THEN 'Before 2020-09' ELSE strftime(first_market_order_month, '%Y-%m-%d') END AS cohort,
+           CASE WHEN first_order_month IS NULL OR first_order_month < DATE '2020-09-01'
+                THEN 'Before 2020-09' ELSE strftime(first_order_month, '%Y-%m-%d') END AS first_month,
+           CASE WHEN total_orders_markets > 15 THEN '+ 15' ELSE CAST(total_orders_markets AS VARCHAR) END
+             AS quantity_orders,
+           pct_orders_most_freq
+    FROM p WHERE country_name = 'Valdoria'
+"""
+
+COHORT_SUMMARY_SQL = f"""
+    WITH s AS ({SEGMENT_USERS_SQL})
+    SELECT cohort, count(DISTINCT user_id) AS users, count(DISTINCT user_id) FILTER (WHERE is_acq) AS acquisitions,
+           count(DISTINCT user_id) FILTER (WHERE active_focus) AS active_focus,
+           CAST(coalesce(sum(orders_focus), 0) AS BIGINT) AS orders_focus,
+           avg(CASE WHEN total_orders_markets = 1 THEN 1.0 ELSE 0.0 END) AS share_1,
+           avg(CASE WHEN total_orders_markets = 2 THEN 1.0 ELSE 0.0 END) AS share_2,
+           avg(CASE WHEN total_orders_markets = 3 THEN 1.0 ELSE 0.0 END) AS share_3,
+           avg(CASE WHEN total_orders_markets = 4 THEN 1.0 ELSE 0.0 END) AS share_4,
+           avg(CASE WHEN total_orders_markets = 5 THEN 1.0 ELSE 0.0 END) AS share_5,
+           avg(CASE WHEN total_orders_markets >= 6 THEN 1.0 ELSE 0.0 END) AS share_6_plus
+    FROM s GROUP BY cohort
+"""
+
+ACTIVITY_BY_ORDER_COUNT_SQL = f"""
+    WITH s AS ({SEGMENT_USERS_SQL})
+    SELECT quantity_orders, count(DISTINCT user_id) AS users,
+           count(DISTINCT user_id) FILTER (WHERE active_focus) AS active_focus,
+           CAST(coalesce(sum(orders_focus), 0) AS BIGINT) AS orders_focus
+    FROM s GROUP BY quantity_orders
+"""
+
+STORE_LOYALTY_HISTOGRAM_SQL = f"""
+    WITH s AS ({SEGMENT_USERS_SQL}), l AS (SELECT * FROM s WHERE total_orders_markets >= 5),
+    bins AS (SELECT b AS bin, b / 10 AS lower, (b + 1) / 10 AS upper FROM range(10) t(b))
+    SELECT CAST(bin AS INTEGER) AS bin, lower, upper,
+           (SELECT count(*) FROM l WHERE pct_orders_most_freq >= lower
+              AND (pct_orders_most_freq < upper OR (bin = 9 AND pct_orders_most_freq <= upper))) AS users,
+           (SELECT count(*) FROM l WHERE pct_orders_most_freq >= lower
+              AND (pct_orders_most_freq < upper OR (bin = 9 AND pct_orders_most_freq <= upper)))
+             / (SELECT count(*) FROM l) AS share
+    FROM bins
+"""
+
+TOP_STORES_SQL = f"""
+    WITH s AS ({SEGMENT_USERS_SQL})
+    SELECT top_market, count(DISTINCT user_id) AS users,
+           CAST(row_number() OVER (ORDER BY count(DISTINCT user_id) DESC, top_market ASC NULLS FIRST) - 1 AS INTEGER)
+             AS rank
+    FROM s WHERE total_orders_markets >= 5 GROUP BY top_market
+"""
+
+SALES_BY_WEEKDAY_SQL = f"""
+    WITH s AS ({SALES_BY_CATEGORY_TIME_SQL}),
+    f AS (SELECT CASE WHEN starts_with(category_name, 'Bebidas > ') THEN 'Bebidas' ELSE category_name END AS category,
+                 dow, times FROM s)
+    SELECT category, dow,
+           ['Domingo', 'Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado'][dow] AS day_name,
+           CAST((dow + 5) % 7 AS INTEGER) AS day_order, CAST(sum(times) AS BIGINT) AS times
+    FROM f WHERE category IS NOT NULL GROUP BY category, dow
+"""
+
+SALES_BY_HOUR_SQL = f"""
+    WITH s AS ({SALES_BY_CATEGORY_TIME_SQL})
+    SELECT dow, ['Domingo', 'Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado'][dow] AS day_name,
+           hod, CAST(sum(times) AS BIGINT) AS times
+    FROM s
+    WHERE (CASE WHEN starts_with(category_name, 'Bebidas > ') THEN 'Bebidas' ELSE category_name END) = 'Bebidas'
+      AND dow IN (3, 6, 7, 1)
+    GROUP BY dow, hod
+"""

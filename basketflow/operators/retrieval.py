@@ -221,3 +221,34 @@ def recommend_cold_start(users: DataFrame, user_vectors: DataFrame, item_vectors
              .withColumn("rank", F.col("rank").cast("int")))
     fallback = slots.join(F.broadcast(shared), "rank")
     return own.unionByName(fallback.select("user_id", "rank", "item_id", "score", "source"))
+
+
+# Reference SQL (DuckDB): every user's top 1,000 items by inner product, ties by item id.
+RECOMMEND_FOR_USERS_SQL = """
+    WITH s AS (
+      SELECT u.user_id, i.gtin AS item_id,
+             list_dot_product(CAST(u.vector AS DOUBLE[]), CAST(i.vector AS DOUBLE[])) AS score
+      FROM user_vectors u, item_vectors i WHERE u.user_id != 0)
+    SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) - 1 AS INTEGER) AS rank,
+           item_id, score
+    FROM s QUALIFY rank < 1000
+"""
+
+
+def _train_sql() -> str:
+    from basketflow.operators.splits import TRAIN_SPLIT_SQL
+    return TRAIN_SPLIT_SQL
+
+
+# Reference SQL (DuckDB): top 10 per user without the user's training items.
+RECOMMEND_EXCLUDING_PURCHASED_SQL = f"""
+    WITH t AS ({_train_sql()}),
+    s AS (
+      SELECT u.user_id, i.gtin AS item_id,
+             list_dot_product(CAST(u.vector AS DOUBLE[]), CAST(i.vector AS DOUBLE[])) AS score
+      FROM user_vectors u, item_vectors i WHERE u.user_id != 0
+        AND NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = u.user_id AND t.item_id = i.gtin))
+    SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) - 1 AS INTEGER) AS rank,
+           item_id, score
+    FROM s QUALIFY rank < 10
+"""

@@ -218,3 +218,15 @@ CANDIDATE_ITEMS_SQL = f"""
            coalesce(CAST(a.brand_id AS VARCHAR), '') AS brand_id, CAST(a.age AS VARCHAR) AS age
     FROM items i JOIN a ON a.gtin = i.item_id
 """
+
+
+def _user_attributes_sql() -> str:
+    from basketflow.operators.curation import CURATED_USER_ATTRIBUTES_SQL
+    return CURATED_USER_ATTRIBUTES_SQL
+
+
+ELIGIBLE_USER_FEATURES_SQL = f"""
+    WITH a AS ({_user_attributes_sql()}), e AS ({ELIGIBLE_USERS_SQL})
+    SELECT user_id, CAST(city_id AS VARCHAR) AS city_id, platform, coalesce(segment, 'Not set') AS segment
+    FROM a WHERE user_id IN (SELECT user_id FROM e)
+"""
