@@ -55,17 +55,19 @@ DEFAULT_SCOPE = OrderScope()
 DEFAULT_AS_OF = "2021-09-30"
 
 
-def current_orders(fact: DataFrame, where: Column | None = None) -> DataFrame:
+def current_orders(fact: DataFrame, where: Column | None = None, drop_copies: bool = True) -> DataFrame:
     """One row per order: its current version, kept only when it satisfies ``where``.
 
     The greatest ``loaded_at`` of every order is computed over all versions;
     versions matching ``where`` join it on ``order_id`` and ``loaded_at``.
-    Rows equal in both keys are copies, so one of each is kept.
+    Rows equal in both keys are copies, so one of each is kept; consumers that
+    only use distinct values or minima and maxima pass ``drop_copies=False``
+    and skip that aggregation of the wide rows.
     """
     latest = fact.groupBy("order_id").agg(F.max("loaded_at").alias("loaded_at"))
     rows = fact if where is None else fact.where(where)
     current = rows.join(latest, ["order_id", "loaded_at"], "left_semi")
-    return current.dropDuplicates(["order_id", "loaded_at"])
+    return current.dropDuplicates(["order_id", "loaded_at"]) if drop_copies else current
 
 
 def curate_orders(fact: DataFrame, scope: OrderScope = DEFAULT_SCOPE) -> DataFrame:
@@ -78,14 +80,16 @@ def curate_orders(fact: DataFrame, scope: OrderScope = DEFAULT_SCOPE) -> DataFra
 
 
 def scoped_lines(fact: DataFrame, dim_product: DataFrame, scope: OrderScope = DEFAULT_SCOPE,
-                 order_columns: dict[str, Column] | None = None) -> DataFrame:
+                 order_columns: dict[str, Column] | None = None, drop_copies: bool = True) -> DataFrame:
     """Order lines of in-scope current orders with their item code.
 
     ``order_columns`` carries order-level fields (user, time) onto each line
     through the explode, which saves joining the lines back to their orders.
+    With ``drop_copies=False`` copied order rows repeat their lines, which is
+    harmless for set-valued consumers (distinct pairs, distinct counts, min/max).
     """
     order_columns = order_columns or {}
-    orders = current_orders(fact, scope.predicate())
+    orders = current_orders(fact, scope.predicate(), drop_copies)
     exploded = orders.select(
         "order_id",
         *[c.alias(n) for n, c in order_columns.items()],

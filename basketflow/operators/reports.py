@@ -46,13 +46,17 @@ def user_order_profile(fact: DataFrame, dim_user: DataFrame, start: str = "2020-
         F.min(F.when(F.col("market"), F.col("d"))).alias("first_market_order_date"),
         F.min(F.when(F.col("flag") == 1, F.col("d"))).alias("first_order_date"))
     users = users.join(firsts, "user_id", "left")
-    window = cur.where(F.col("d").between(_d(start), _d(window_end))).join(
-        users.select("user_id", "top_market", "first_market_order_date"), "user_id")
+    # Orders per (user, day, kind, store) before the user-keyed join: a heavy
+    # account brings at most one row per day and store, not one per order.
+    daily = (cur.where(F.col("d").between(_d(start), _d(window_end)))
+             .groupBy("user_id", "d", "market", "store").agg(F.count(F.lit(1)).alias("_n")))
+    window = daily.join(users.select("user_id", "top_market", "first_market_order_date"), "user_id")
     monthly = window.groupBy("user_id", month_start(F.col("d")).alias("m")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("d") > F.col("first_market_order_date")).alias("n_after"),
-        F.count_if(F.col("market")).alias("n_market"),
-        F.count_if(F.col("market") & (F.col("store") == F.col("top_market"))).alias("n_top"))
+        F.sum("_n").alias("n"),
+        F.sum(F.when(F.col("d") > F.col("first_market_order_date"), F.col("_n")).otherwise(0)).alias("n_after"),
+        F.sum(F.when(F.col("market"), F.col("_n")).otherwise(0)).alias("n_market"),
+        F.sum(F.when(F.col("market") & (F.col("store") == F.col("top_market")), F.col("_n")).otherwise(0))
+        .alias("n_top"))
 
     def in_month(ym: str, c: str) -> Column:
         return F.sum(F.when(F.col("m") == _d(ym + "-01"), F.col(c)).otherwise(0))

@@ -36,9 +36,14 @@ DEFAULT_ELIGIBILITY = Eligibility()
 
 
 def valid_purchases(fact: DataFrame, dim_product: DataFrame, scope: OrderScope = DEFAULT_SCOPE) -> DataFrame:
-    """``user_id, order_id, item_id, timestamp, partner_id`` for every valid purchase line."""
+    """``user_id, order_id, item_id, timestamp, partner_id`` for every valid purchase line.
+
+    Every consumer of purchases works on distinct values (pairs, counts of
+    distinct ids, first and last orders), so copied order rows need not be
+    removed first.
+    """
     lines = scoped_lines(fact, dim_product, scope, order_columns={
-        "user_id": F.col("user.id"), "timestamp": F.col("registered_at")})
+        "user_id": F.col("user.id"), "timestamp": F.col("registered_at")}, drop_copies=False)
     return (lines.where(F.col("user_id").isNotNull() & F.col("gtin").isNotNull() & (F.col("has_gtin") == 1))
             .select("user_id", "order_id", F.col("gtin").alias("item_id"), "timestamp", "partner_id"))
 
