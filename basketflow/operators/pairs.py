@@ -72,3 +72,8 @@ def item_texts(menu: DataFrame) -> DataFrame:
     """``item_id, text``: section, name and description joined by single spaces after cleaning."""
     items = menu_items(menu)
     return items.select("item_id", F.concat_ws(" ", "section_name", "product_name", "product_description").alias("text"))
+
+
+def stack_text_columns(pairs: DataFrame, cols: list[str], out: str = "text") -> DataFrame:
+    """Every listed text column of every row as one column of texts (one output row per value)."""
+    return pairs.select(F.explode(F.array(*[F.col(c) for c in cols])).alias(out))

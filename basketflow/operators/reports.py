@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.calendar import day_name, month_start, monday_first_order, utc_hour, utc_weekday
+from basketflow.functions.text import merge_labels
 from basketflow.operators.curation import DEFAULT_SCOPE, OrderScope, current_orders, most_frequent, scoped_lines
 
 MARKETS = 2
@@ -99,7 +100,7 @@ def segment_users(profile: DataFrame, country: str = "Valdoria", focus: str = "2
 
     return profile.where(F.col("country_name") == country).select(
         "user_id",
-        F.when(F.col("top_market").contains(chain), F.lit(chain)).otherwise(F.col("top_market")).alias("top_market"),
+        merge_labels(F.col("top_market"), containing={chain: chain}).alias("top_market"),
         "total_orders_markets",
         F.when(n.between(1, 5), n.cast("string")).otherwise(F.lit("6+")).alias("order_band"),
         (focus_col > 0).alias("active_focus"),
@@ -186,7 +187,7 @@ def sales_by_category_time(fact: DataFrame, dim_product: DataFrame, attributes:
 
 def fold_category(name: Column, prefix: str = "Bebidas > ", label: str = "Bebidas") -> Column:
     """Merge every ``prefix...`` category into ``label``."""
-    return F.when(name.startswith(prefix), F.lit(label)).otherwise(name)
+    return merge_labels(name, prefixes={label: prefix})
 
 
 def sales_by_weekday(sales: DataFrame, categories: list[str] | None = None) -> DataFrame:

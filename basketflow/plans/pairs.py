@@ -74,3 +74,9 @@ def evaluate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = pairs.labelled_pairs(Tables(spark, data_dir).menu_items)
     scored = labelled.select(text.shared_token_count("product_name_a", "product_name_b").alias("logit"), "target")
     return evaluation.pair_scores(scored)
+
+
+def pair_texts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Both product names of every labelled pair stacked into one text column (vocabulary input)."""
+    labelled = pairs.labelled_pairs(Tables(spark, data_dir).menu_items, seed)
+    return pairs.stack_text_columns(labelled, ["product_name_a", "product_name_b"])

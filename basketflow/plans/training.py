@@ -139,7 +139,7 @@ def _query_vectors(fitted, q: DataFrame, key_cols: list[str]) -> DataFrame:
 def _fit_context_job(spark: SparkSession, data_dir: str, cfg: training.TowerConfig, name: str) -> DataFrame:
     ds = Datasets(spark, data_dir)
     fitted, vocab, rows = fit_context_model(ds, cfg)
-    publish_table(training.tower_rows(fitted, vocab, CONTEXT_FEATURES), name + "_towers")
+    training.save_towers(fitted, vocab, CONTEXT_FEATURES, new_output_path(spark, name + "_model"))
     recs = context_recommendations(fitted, vocab, rows, ds.context_queries(), 10)
     return publish_table(recs.select("user_id", "dow", "hod", "rank", "item_id", "score"), name + "_recommendations")
 

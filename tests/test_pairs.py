@@ -69,3 +69,8 @@ def test_pair_shards_round_trip_and_skip_malformed(spark, scratch):
         fh.write("item_a;product_name_a;product_description_a;section_name_a;item_b;product_name_b;"
                  "product_description_b;section_name_b;target\n1;x;y\n1;a;b;c;2;d;e;f;yes\n")
     assert read_pairs_csv(spark, folder).count() == out.count()
+
+
+def test_stack_text_columns(spark):
+    df = spark.createDataFrame([("a", "b"), ("c", "a")], "x string, y string")
+    assert sorted(r[0] for r in pairs.stack_text_columns(df, ["x", "y"]).collect()) == ["a", "a", "b", "c"]

@@ -142,3 +142,25 @@ def test_sharded_training_runs_with_several_shards(spark):
     losses = [loss for _, loss in fitted.history]
     assert all(np.isfinite(losses)) and losses[-1] < losses[0]
     assert fitted.params.count() == 301 + 8
+
+
+def test_saved_context_towers_reload(spark, scratch):
+    """Saved dense weights and tower rows give the same query vectors after reloading."""
+    import os
+    import uuid
+
+    cfg = training.TowerConfig(kind="full_context", dim=4, dow_dim=2, hod_dim=2, cat_dim=2, brand_dim=2,
+                               batch_size=8, epochs=1)
+    ex = spark.createDataFrame([(u % 5 + 1, u % 3 + 1, u % 7, u % 24, u % 2, u % 3) for u in range(40)],
+                               "u bigint, i bigint, dow int, hod int, cat bigint, brand bigint")
+    fitted = training.fit_towers(ex, {"user": 5, "item": 3}, cfg, n_categories=2, n_brands=3)
+    vocab = spark.createDataFrame([("user_id", str(k), k) for k in range(1, 6)] +
+                                  [("item_id", f"i{k}", k) for k in range(1, 4)], "feature string, token string, idx bigint")
+    path = os.path.join(scratch, "model-" + uuid.uuid4().hex)
+    training.save_towers(fitted, vocab, {"user": "user_id", "item": "item_id"}, path)
+    cfg2, dense2 = training.load_dense(spark, path)
+    u = np.ones((2, 4))
+    a, _ = training.query_tower(fitted.cfg, fitted.dense, u, np.array([1, 2]), np.array([3, 4]))
+    b, _ = training.query_tower(cfg2, dense2, u, np.array([1, 2]), np.array([3, 4]))
+    assert np.allclose(a, b, rtol=1e-12)
+    assert spark.read.parquet(os.path.join(path, "towers")).count() == 6 + 4
