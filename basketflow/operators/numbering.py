@@ -34,14 +34,14 @@ def number_rows(df: DataFrame, order_cols: list, group_cols: list | None = None,
                .withColumn("_rid", F.monotonically_increasing_id()))
     ordered = materialize(ordered)
     ordered = ordered.withColumn("_idx", F.col("_rid") - F.shiftleft(F.col("_pid").cast("bigint"), _LOW_BITS))
-    # Row counts per (group, partition): at most groups x partitions rows.
-    counts = ordered.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    # Per (group, partition): row count and index of the group's first row there
+    # (rows of one group are contiguous within a partition).  At most
+    # groups x partitions rows, so the running sum over them is small.
+    stats = ordered.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, "_pid", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
-    # Within a partition, rows of one group are contiguous; index within the
-    # group is the partition index minus the index of the group's first row.
-    firsts = ordered.groupBy(*group_cols, "_pid").agg(F.min("_idx").alias("_first"))
-    out = (ordered.join(offsets, [*group_cols, "_pid"]).join(firsts, [*group_cols, "_pid"])
+    offsets = stats.select(*group_cols, "_pid", "_first",
+                           F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
+    out = (ordered.join(F.broadcast(offsets) if not group_cols else offsets, [*group_cols, "_pid"])
            .withColumn("_pos", F.col("_off") + F.col("_idx") - F.col("_first")))
     return out.drop("_pid", "_rid", "_idx", "_off", "_first")
 

@@ -172,3 +172,19 @@ def score_pairs(pairs: DataFrame, params: dict, key_cols: list[str]) -> DataFram
             yield out
 
     return pairs.select(*key_cols, "tokens_a", "tokens_b").mapInPandas(score, schema)
+
+
+def save_matcher(weights: dict, vocab: DataFrame, path: str) -> None:
+    """Write the encoder weights and its vocabulary under ``path``."""
+    spark = vocab.sparkSession
+    rows = [(name, list(weights[name].shape), weights[name].reshape(-1).tolist()) for name in PARAM_NAMES]
+    spark.createDataFrame(rows, "name string, shape array<int>, values array<double>") \
+        .write.mode("errorifexists").parquet(f"{path}/weights")
+    vocab.write.mode("errorifexists").parquet(f"{path}/vocabulary")
+
+
+def load_matcher(spark, path: str) -> tuple[dict, DataFrame]:
+    """Encoder weights (small, on the driver) and vocabulary saved by :func:`save_matcher`."""
+    weights = {r["name"]: np.asarray(r["values"], dtype=np.float64).reshape(r["shape"])
+               for r in spark.read.parquet(f"{path}/weights").collect()}
+    return weights, spark.read.parquet(f"{path}/vocabulary")

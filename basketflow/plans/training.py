@@ -328,6 +328,7 @@ def fit_pair_matcher(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     encoded = (names.join(enc_a.withColumnRenamed("tokens", "tokens_a"), "_pid")
                .join(enc_b.withColumnRenamed("tokens", "tokens_b"), "_pid"))
     weights, _history = pair_matcher.fit_matcher(encoded.where(F.col("split") == "train"), n_tokens)
+    pair_matcher.save_matcher(weights, vocab, new_output_path(spark, "pair_matcher"))
     scored = pair_matcher.score_pairs(encoded.where(F.col("split") == "validation"), weights,
                                       ["item_a", "item_b", "target"])
     return scored.select("item_a", "item_b", F.col("target").cast("int"), "logit")

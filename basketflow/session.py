@@ -33,6 +33,8 @@ RECOMMENDED_CONF = {
 }
 
 OUTPUT_DIR_KEY = "spark.basketflow.output.dir"
+# Set to "false" where executors already have this package installed (e.g. --py-files).
+SHIP_PACKAGE_KEY = "spark.basketflow.shipPackage"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
@@ -132,7 +134,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or spark.conf.get(SHIP_PACKAGE_KEY, "true").lower() == "false":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="basketflow-pyfiles-")

@@ -7,12 +7,12 @@ de-duplication state (``dropDuplicatesWithinWatermark``).  Late rows relative
 to ``sent_at`` are answered like any other; the watermark only bounds how long
 a repeat is remembered.
 
-Each micro-batch is scored with the batch operator and appended to the answer
-folder under its batch id.  Spark commits a batch's files atomically and
-replays an uncommitted batch after a restart from the checkpoint, so the
-answer table, read through :func:`read_answers`, holds every request once:
-a replayed batch writes the same rows again and the reader keeps one row per
-``(request_id, instance)``, preferring the earliest batch.
+Each micro-batch drops the request ids already present in the answer folder,
+is scored with the batch operator and appended under its batch id, so the
+write is idempotent by ``request_id``.  Spark commits a batch's files
+atomically and replays an uncommitted batch after a restart from the
+checkpoint; :func:`read_answers` also keeps one row per ``(request_id,
+instance)``, preferring the earliest batch, so a replay can never show twice.
 """
 
 from __future__ import annotations
@@ -51,6 +51,9 @@ def start_answering(stream: DataFrame, user_vectors: DataFrame, item_vectors: Da
                .dropDuplicatesWithinWatermark(["request_id"]))
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
+        answered = _answered_ids(batch.sparkSession, answers_path)
+        if answered is not None:
+            batch = batch.join(answered, "request_id", "left_anti")
         answers, rejected = serving.score_id_requests(batch, user_vectors, item_vectors, k)
         (answers.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(answers_path))
@@ -63,6 +66,16 @@ def start_answering(stream: DataFrame, user_vectors: DataFrame, item_vectors: Da
     return writer.start()
 
 
+def _answered_ids(spark: SparkSession, answers_path: str) -> DataFrame | None:
+    """Request ids already in the answer folder (None before the first batch has written)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(answers_path).select("request_id").distinct()
+    except AnalysisException:
+        return None
+
+
 def read_answers(spark: SparkSession, answers_path: str) -> DataFrame:
     """The answer table: one row per ``(request_id, instance)``, from the earliest batch that answered it."""
     raw = spark.read.parquet(answers_path)

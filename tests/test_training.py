@@ -164,3 +164,31 @@ def test_saved_context_towers_reload(spark, scratch):
     b, _ = training.query_tower(cfg2, dense2, u, np.array([1, 2]), np.array([3, 4]))
     assert np.allclose(a, b, rtol=1e-12)
     assert spark.read.parquet(os.path.join(path, "towers")).count() == 6 + 4
+
+
+def test_trainer_rejects_mismatched_inputs(spark, scratch):
+    import os
+    import uuid
+
+    from basketflow.plans.training import check_same_columns
+
+    root = os.path.join(scratch, "csv-" + uuid.uuid4().hex)
+    spark.createDataFrame([(1, "0001")], "user_id bigint, item_id string").write.option("header", True).csv(root + "/a")
+    spark.createDataFrame([(1, "0001")], "user bigint, item_id string").write.option("header", True).csv(root + "/b")
+    check_same_columns(spark, root + "/a/*.csv", root + "/a/*.csv")
+    with pytest.raises(ValueError):
+        check_same_columns(spark, root + "/a/*.csv", root + "/b/*.csv")
+
+
+def test_matcher_save_and_load(spark, scratch):
+    import os
+    import uuid
+
+    cfg = pair_matcher.MatcherConfig(dim=4)
+    weights = pair_matcher.init_params(5, cfg)
+    vocab = spark.createDataFrame([(0, "", None), (1, "[UNK]", None), (2, "pizza", 3)],
+                                  "idx bigint, token string, count bigint")
+    path = os.path.join(scratch, "matcher-" + uuid.uuid4().hex)
+    pair_matcher.save_matcher(weights, vocab, path)
+    back, v = pair_matcher.load_matcher(spark, path)
+    assert all(np.array_equal(back[n], weights[n]) for n in pair_matcher.PARAM_NAMES) and v.count() == 3
