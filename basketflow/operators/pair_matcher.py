@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketflow.operators.optimizers import Optimizer
-from basketflow.session import materialize, ship_package
+from basketflow.session import materialize, ship_package, spread
 
 PARAM_NAMES = ("E", "W", "b", "bias")
 
@@ -171,7 +171,7 @@ def score_pairs(pairs: DataFrame, params: dict, key_cols: list[str]) -> DataFram
             out["logit"] = logits(p, pdf["tokens_a"].tolist(), pdf["tokens_b"].tolist())
             yield out
 
-    return pairs.select(*key_cols, "tokens_a", "tokens_b").mapInPandas(score, schema)
+    return spread(pairs.select(*key_cols, "tokens_a", "tokens_b")).mapInPandas(score, schema)
 
 
 def save_matcher(weights: dict, vocab: DataFrame, path: str) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketflow.functions.vectors import as_double_vector
-from basketflow.session import ship_package
+from basketflow.session import ship_package, spread
 
 DEFAULT_MAX_BROADCAST_ITEMS = 250_000
 _QUERY_CHUNK = 256
@@ -105,8 +105,8 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int, key_cols: list[str
     before the cut, so every list still fills k slots when enough items remain.
     """
     ship_package(queries.sparkSession)
-    q = _attach_exclusions(queries.select(*key_cols, as_double_vector(F.col(vector_col)).alias("_v")),
-                           exclusions, key_cols)
+    q = spread(_attach_exclusions(queries.select(*key_cols, as_double_vector(F.col(vector_col)).alias("_v")),
+                                  exclusions, key_cols))
     it = items.select("item_id", as_double_vector(F.col(vector_col)).alias("_v"))
     schema = _result_schema(queries, key_cols)
     n_items = it.count()
@@ -115,28 +115,59 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int, key_cols: list[str
     return _blocked_top_k(q, it, k, key_cols, schema, n_items, item_block_rows, query_block_rows)
 
 
+def _vectors_of(batch, column: str, dim: int) -> np.ndarray:
+    """A list<double> Arrow column of equal-length vectors as an (n, dim) matrix."""
+    col = batch.column(column)
+    flat = col.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(col), dim) if len(col) else np.zeros((0, dim))
+
+
 def _broadcast_top_k(q: DataFrame, it: DataFrame, k: int, key_cols: list[str], schema: T.StructType) -> DataFrame:
+    """Score query batches against the broadcast catalogue with ``mapInArrow``.
+
+    Vectors arrive as flat Arrow buffers and item ids are taken by index from
+    an Arrow array, so no per-row Python objects are built.
+    """
+    import pyarrow as pa
+
     spark = q.sparkSession
     local = it.orderBy("item_id").toPandas()
     ids = local["item_id"].to_numpy(dtype=object)
     mat = _matrix(local["_v"].tolist())
     shared = spark.sparkContext.broadcast((ids, mat))
+    names = [f.name for f in schema.fields]
 
     def score(batches):
         item_ids, item_mat = shared.value
-        position = {v: i for i, v in enumerate(item_ids)}
-        for pdf in batches:
-            for start in range(0, len(pdf), _QUERY_CHUNK):
-                chunk = pdf.iloc[start:start + _QUERY_CHUNK]
-                qm = _matrix(chunk["_v"].tolist())
-                s = qm @ item_mat.T if len(item_ids) else np.zeros((len(chunk), 0))
-                for r, excl in enumerate(chunk["_excl"].tolist()):
-                    if excl is not None and len(excl):
-                        cols = [position[x] for x in excl if x in position]
-                        s[r, cols] = -np.inf
-                yield _emit(chunk[key_cols].reset_index(drop=True), s, item_ids, k)
-
-    return q.mapInPandas(score, schema)
+        dim = item_mat.shape[1] if item_mat.size else 0
+        arrow_ids = pa.array(item_ids, type=pa.string())
+        position = None
+        for batch in batches:
+            for start in range(0, batch.num_rows, _QUERY_CHUNK):
+                chunk = batch.slice(start, _QUERY_CHUNK)
+                n = chunk.num_rows
+                if n == 0:
+                    continue
+                qm = _vectors_of(chunk, "_v", dim)
+                s = qm @ item_mat.T if len(item_ids) else np.zeros((n, 0))
+                excl = chunk.column("_excl")
+                if excl.null_count < n:
+                    if position is None:
+                        position = {v: i for i, v in enumerate(item_ids)}
+                    for r, row in enumerate(excl.to_pylist()):
+                        if row:
+                            s[r, [position[x] for x in row if x in position]] = -np.inf
+                idx, valid = top_k_rows(s, k)
+                kk = idx.shape[1]
+                flat_valid = valid.reshape(-1)
+                rows = np.repeat(np.arange(n), kk)[flat_valid]
+                cols = [chunk.column(c).take(pa.array(rows)) for c in key_cols]
+                cols.append(pa.array(np.tile(np.arange(kk, dtype=np.int32), n)[flat_valid], type=pa.int32()))
+                cols.append(arrow_ids.take(pa.array(idx.reshape(-1)[flat_valid])))
+                cols.append(pa.array(np.take_along_axis(s, idx, axis=1).reshape(-1)[flat_valid], type=pa.float64()))
+                yield pa.RecordBatch.from_arrays(cols, names=names)
+
+    return q.mapInArrow(score, schema)
 
 
 def _blocked_top_k(q: DataFrame, it: DataFrame, k: int, key_cols: list[str], schema: T.StructType,

@@ -149,3 +149,14 @@ def ship_package(spark: SparkSession) -> None:
     if os.path.dirname(package_dir) not in sys.path:
         sys.path.append(os.path.dirname(package_dir))
     _SHIPPED.add(key)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least the session's default parallelism.
+
+    Used before CPU-heavy per-row stages (scoring against a catalogue) whose
+    input may be a handful of large files; inputs that already have enough
+    partitions are left as they are, so nothing is shuffled at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
