@@ -43,7 +43,14 @@ def index_pairs(pairs: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def fit_id_model(pairs: DataFrame, cfg: training.TowerConfig = ID_MODEL, logp: str | None = None):
-    """Fit the id-only model on ``user_id, item_id`` rows; returns (fitted, vocabulary)."""
+    """Fit the id-only model on ``user_id, item_id`` rows; returns (fitted, vocabulary).
+
+    The input is checkpointed once, so the vocabulary, the indexed examples and
+    the training rounds read it instead of recomputing its lineage.
+    """
+    from basketflow.session import materialize
+
+    pairs = materialize(pairs)
     vocab = id_vocabulary(pairs)
     examples = index_pairs(pairs, vocab)
     if logp:
@@ -78,7 +85,9 @@ def fit_two_tower(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_bias_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id-only embeddings with the popularity correction of in-batch negatives; save the towers."""
-    train = features.sampling_probability(Datasets(spark, data_dir).train())
+    from basketflow.session import materialize
+
+    train = features.sampling_probability(materialize(Datasets(spark, data_dir).train()))
     fitted, vocab = fit_id_model(train, logp="candidate_sampling_probability")
     return publish_table(_tower_table(fitted, vocab), "bias_corrected_towers")
 
