@@ -199,7 +199,7 @@ def recommendations_from_towers(spark: SparkSession, data_dir: str, towers: Data
     return recs.select("user_id", "rank", "item_id", "score")
 
 
-def popular_reference(ds: Datasets, k: int = 10) -> DataFrame:
+def popular_baseline_score(ds: Datasets, k: int = 10) -> DataFrame:
     return evaluation.evaluate_global_list(ds.holdout(), popular_items_table(ds, 100), k)
 
 

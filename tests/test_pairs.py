@@ -12,6 +12,7 @@ MENU = "item_id bigint, id_section bigint, section_name string, product_name str
 
 
 def _menu(spark):
+    # Made-up menu rows for the test, with a newline, nulls, an upper-cased name and a repeated row.
     rows = [(1, 10, "Pizzas", "Pizza muzza", "Con\nqueso"), (2, 10, "Pizzas", "Pizza napo", None),
             (3, 10, None, "PIZZA Fugazza!", "Cebolla"), (4, 20, "Tacos", "Taco pollo", ""),
             (5, 20, "Tacos", "Taco carne", "Picante, rico."), (6, 30, "Postres", "Flan", "Casero"),

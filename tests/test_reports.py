@@ -28,6 +28,7 @@ def test_segment_labels(spark):
             "market_orders_2021_08 bigint, first_market_order_month date, first_order_month date, "
             "pct_orders_most_freq double")
     import datetime as dt
+    # Made-up profile rows for the test.
     rows = [(1, "Valdoria", "Despensa Express Centro", 3, 1, dt.date(2020, 10, 1), dt.date(2020, 10, 1), 1.0),
             (2, "Valdoria", "Otro", 20, 0, dt.date(2019, 1, 1), None, 0.5),
             (3, "Calvera", "Otro", 1, 0, None, None, 1.0)]

@@ -98,6 +98,7 @@ def test_optimizers_descend(name):
 
 def test_planted_fit_beats_popularity(spark):
     """Users buy only within their group; the popularity-corrected model must beat popularity."""
+    # Made-up purchases for the test: four groups of ten items.
     rng = np.random.default_rng(7)
     rows, holdout = [], []
     for u in range(240):
