@@ -112,3 +112,50 @@ SAMPLING_PROBABILITY_SQL = f"""
            count(*) OVER (PARTITION BY item_id) / count(*) OVER () AS candidate_sampling_probability
     FROM t
 """
+
+
+def _context_sql():
+    from basketflow.operators.splits import CONTEXT_HOLDOUT_QUERIES_SQL, CONTEXT_TRAIN_SPLIT_SQL
+    return CONTEXT_TRAIN_SPLIT_SQL, CONTEXT_HOLDOUT_QUERIES_SQL
+
+
+# Reference SQL (DuckDB) for the context encodings with default datasets.
+CONTEXT_ONE_HOT_SQL = """
+    WITH q AS ({1})
+    SELECT user_id,
+           CAST(list_transform(range(7), lambda i: CASE WHEN i = dow - 1 THEN 1 ELSE 0 END) AS INTEGER[]) AS dow_onehot,
+           CAST(list_transform(range(24), lambda i: CASE WHEN i = hod THEN 1 ELSE 0 END) AS INTEGER[]) AS hod_onehot
+    FROM q
+""".format(*_context_sql())
+
+BUILD_VOCABULARY_SQL = """
+    WITH c AS ({0}),
+    t AS (SELECT 'user_id' AS feature, user_id AS num, CAST(NULL AS VARCHAR) AS txt FROM c WHERE user_id >= 0
+          UNION SELECT 'category_id', category_id, NULL FROM c WHERE category_id >= 0
+          UNION SELECT 'brand_id', brand_id, NULL FROM c WHERE brand_id >= 0
+          UNION SELECT 'item_id', NULL, item_id FROM c WHERE item_id IS NOT NULL)
+    SELECT feature, coalesce(CAST(num AS VARCHAR), txt) AS token,
+           row_number() OVER (PARTITION BY feature ORDER BY num, txt) AS idx
+    FROM t
+""".format(*_context_sql())
+
+INDEX_IDS_SQL = f"""
+    WITH q AS ({_context_sql()[1]}), v AS (SELECT * FROM ({BUILD_VOCABULARY_SQL}) WHERE feature = 'user_id')
+    SELECT q.user_id, q.dow, q.hod, coalesce(v.idx, 0) AS user_idx
+    FROM q LEFT JOIN v ON v.token = CAST(q.user_id AS VARCHAR)
+"""
+
+EXPORT_TRAINING_SHARDS_SQL = """
+    WITH c AS ({0}) SELECT user_id, dow, hod, item_id, category_id, brand_id FROM c
+""".format(*_context_sql())
+
+
+def _split_sql():
+    from basketflow.operators.splits import HOLDOUT_SPLIT_SQL, TRAIN_SPLIT_SQL
+    return TRAIN_SPLIT_SQL, HOLDOUT_SPLIT_SQL
+
+
+EXPORT_SPLIT_CSV_SQL = """
+    SELECT 'train' AS split, user_id, item_id FROM ({0})
+    UNION ALL SELECT 'holdout' AS split, user_id, item_id FROM ({1})
+""".format(*_split_sql())

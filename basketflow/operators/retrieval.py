@@ -283,3 +283,17 @@ RECOMMEND_EXCLUDING_PURCHASED_SQL = f"""
            item_id, score
     FROM s QUALIFY rank < 10
 """
+
+# Reference SQL (DuckDB): top 10 for every dim_user customer, unknown ones on the shared vector of user 0.
+RECOMMEND_COLD_START_SQL = """
+    WITH users AS (SELECT DISTINCT user_id FROM dim_user),
+    uv AS (SELECT u.user_id, coalesce(v.vector, (SELECT vector FROM user_vectors WHERE user_id = 0)) AS vector,
+                  CASE WHEN v.user_id IS NULL THEN 'oov' ELSE 'model' END AS source
+           FROM users u LEFT JOIN user_vectors v USING (user_id)),
+    s AS (SELECT uv.user_id, uv.source, i.gtin AS item_id,
+                 list_dot_product(CAST(uv.vector AS DOUBLE[]), CAST(i.vector AS DOUBLE[])) AS score
+          FROM uv, item_vectors i)
+    SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) - 1 AS INTEGER) AS rank,
+           item_id, score, source
+    FROM s QUALIFY rank < 10
+"""

@@ -42,3 +42,25 @@ def encode_texts(texts: DataFrame, vocab: DataFrame, key: str = "item_id", colum
 def shared_token_count(a: str, b: str) -> F.Column:
     """Number of distinct standardised tokens two texts share."""
     return F.size(F.array_intersect(F.array_distinct(tokens(F.col(a))), F.array_distinct(tokens(F.col(b)))))
+
+
+# Reference SQL (DuckDB): item texts and their unigram vocabulary (10,000 slots).
+ITEM_TEXT_CORPUS_SQL = """
+    WITH m AS (SELECT DISTINCT ON (item_id) * FROM menu_items)
+    SELECT item_id,
+           replace(coalesce(section_name, ''), chr(10), ' ') || ' ' || replace(coalesce(product_name, ''), chr(10), ' ')
+             || ' ' || replace(coalesce(product_description, ''), chr(10), ' ') AS text
+    FROM m
+"""
+
+TEXT_VOCABULARY_SQL = f"""
+    WITH c AS ({ITEM_TEXT_CORPUS_SQL}),
+    tok AS (SELECT unnest(regexp_split_to_array(
+                regexp_replace(lower(text), '[!"#$%&''()*+,\\-./:;<=>?@\\[\\\\\\]^_`{{|}}~]', '', 'g'), '\\s+')) AS token
+            FROM c),
+    cnt AS (SELECT token, count(*) AS count FROM tok WHERE token <> '' GROUP BY token),
+    top AS (SELECT token, count FROM cnt ORDER BY count DESC, token LIMIT 9998)
+    SELECT CAST(0 AS BIGINT) AS idx, '' AS token, CAST(NULL AS BIGINT) AS count
+    UNION ALL SELECT 1, '[UNK]', NULL
+    UNION ALL SELECT row_number() OVER (ORDER BY count DESC, token) + 1, token, count FROM top
+"""
