@@ -104,3 +104,12 @@ def test_all_probes_equals_exact(spark, clustered):
     assert rows_of(approx.select("user_id", "rank", "item_id")) == rows_of(exact.select("user_id", "rank", "item_id"))
     few = ann.approx_top_k(qs, index, clustered, k=10, probes=1)
     assert few.groupBy("user_id").count().where(F.col("count") > 10).count() == 0
+
+
+def test_cell_join_path_matches_broadcast_path(spark, clustered):
+    index = ann.build_ann_index(clustered, cells=6)
+    rng = np.random.default_rng(8)
+    qs = _queries(spark, [(u, [float(x) for x in rng.normal(size=8)]) for u in range(30)])
+    a = ann.approx_top_k(qs, index, clustered, k=5, probes=2)
+    b = ann.approx_top_k(qs, index, clustered, k=5, probes=2, max_broadcast_items=0)
+    assert rows_of(a.select("user_id", "rank", "item_id")) == rows_of(b.select("user_id", "rank", "item_id"))
