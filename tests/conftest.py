@@ -6,15 +6,12 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from basketflow.session import build_session
-from basketflow.sources.tables import TABLES, table_path
 
 
 def data_root() -> str:
@@ -54,43 +51,3 @@ def spark(scratch):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(data_dir: str, extra: dict | None = None) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``data_dir`` as a view (UTC session)."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = table_path(data_dir, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    for name, pdf in (extra or {}).items():
-        con.register(name, pdf)
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    """Spark rows as sorted, normalised tuples."""
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql: str):
-    got, want = rows_of(df), duck_rows(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

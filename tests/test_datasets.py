@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, rows_of
+from rowcheck import assert_same_rows, duck, rows_of
 
 from basketflow.operators import curation, splits
 from basketflow.plans import datasets as jobs

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of
+from rowcheck import rows_of
 from pyspark.sql import functions as F
 
 from basketflow.operators import pairs, text

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from rowcheck import assert_same_rows, duck
 
 from basketflow.operators import reports
 from basketflow.plans import reports as report_jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import rows_of
+from rowcheck import rows_of
 from pyspark.sql import functions as F
 
 from basketflow.operators import ann, retrieval
