@@ -13,7 +13,7 @@ from basketflow.operators import evaluation, features, retrieval, training
 from basketflow.operators.optimizers import Optimizer
 from basketflow.plans.datasets import Datasets, popular_items_table
 from basketflow.plans.features import export_training_shards_to
-from basketflow.session import new_output_path, publish_table
+from basketflow.session import materialize, new_output_path, publish_table
 from basketflow.sources.tables import Tables
 
 ID_FEATURES = {"user": "user_id", "item": "item_id"}
@@ -48,8 +48,6 @@ def fit_id_model(pairs: DataFrame, cfg: training.TowerConfig = ID_MODEL, logp: s
     The input is checkpointed once, so the vocabulary, the indexed examples and
     the training rounds read it instead of recomputing its lineage.
     """
-    from basketflow.session import materialize
-
     pairs = materialize(pairs)
     vocab = id_vocabulary(pairs)
     examples = index_pairs(pairs, vocab)
@@ -85,8 +83,6 @@ def fit_two_tower(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_bias_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id-only embeddings with the popularity correction of in-batch negatives; save the towers."""
-    from basketflow.session import materialize
-
     train = features.sampling_probability(materialize(Datasets(spark, data_dir).train()))
     fitted, vocab = fit_id_model(train, logp="candidate_sampling_probability")
     return publish_table(_tower_table(fitted, vocab), "bias_corrected_towers")
@@ -246,7 +242,7 @@ def train_from_csv(spark: SparkSession, train_pattern: str, validation_pattern:
     train = read_interactions_csv(spark, train_pattern)
     validation = read_interactions_csv(spark, validation_pattern)
     history_rows: list[tuple[int, str, float]] = []
-    vocab = materialize_vocab(id_vocabulary(train))
+    vocab = materialize(id_vocabulary(train))
     examples = index_pairs(train, vocab)
     sizes = {"user": vocab_size(vocab, "user_id"), "item": vocab_size(vocab, "item_id")}
 
@@ -266,11 +262,6 @@ def train_from_csv(spark: SparkSession, train_pattern: str, validation_pattern:
     return write_json(history, f"{model_dir}/history")
 
 
-def materialize_vocab(vocab: DataFrame) -> DataFrame:
-    from basketflow.session import materialize
-    return materialize(vocab)
-
-
 def _trained_model_dir(spark: SparkSession, data_dir: str, cfg: training.TowerConfig = TRAINER_MODEL):
     from basketflow.plans.features import export_splits_to
 
@@ -331,7 +322,7 @@ def fit_pair_matcher(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     vocab = pair_jobs.vocabulary_from_corpus(spark, data_dir)
     n_tokens = vocab.agg(F.max("idx")).first()[0] + 1
     names = split.select(F.monotonically_increasing_id().alias("_pid"), "*")
-    names = materialize_vocab(names)
+    names = materialize(names)
     enc_a = text.encode_texts(names.select("_pid", F.col("product_name_a").alias("text")), vocab, key="_pid")
     enc_b = text.encode_texts(names.select("_pid", F.col("product_name_b").alias("text")), vocab, key="_pid")
     encoded = (names.join(enc_a.withColumnRenamed("tokens", "tokens_a"), "_pid")
