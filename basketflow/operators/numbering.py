@@ -10,6 +10,7 @@ the same partitioning even if executors are lost and tasks re-run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +30,14 @@ def number_rows(df: DataFrame, order_cols: list, group_cols: list | None = None,
     keys = [*group_cols, *order_cols]
     spark = df.sparkSession
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    # Range partitioning samples its input before the checkpoint writes it;
+    # keeping the input for both passes avoids computing its lineage twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = (kept.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_rid", F.monotonically_increasing_id()))
     ordered = materialize(ordered)
+    kept.unpersist()
     ordered = ordered.withColumn("_idx", F.col("_rid") - F.shiftleft(F.col("_pid").cast("bigint"), _LOW_BITS))
     # Per (group, partition): row count and index of the group's first row there
     # (rows of one group are contiguous within a partition).  At most
@@ -55,9 +60,11 @@ def running_sum(df: DataFrame, order_cols: list, value_col: str, out_col: str,
     """
     spark = df.sparkSession
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = (kept.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
                .withColumn("_pid", F.spark_partition_id()))
     ordered = materialize(ordered)
+    kept.unpersist()
     totals = ordered.groupBy("_pid").agg(F.sum(value_col).alias("_tot"))
     w_all = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", F.coalesce(F.sum("_tot").over(w_all), F.lit(0)).alias("_off"))
