@@ -193,3 +193,28 @@ def test_matcher_save_and_load(spark, scratch):
     pair_matcher.save_matcher(weights, vocab, path)
     back, v = pair_matcher.load_matcher(spark, path)
     assert all(np.array_equal(back[n], weights[n]) for n in pair_matcher.PARAM_NAMES) and v.count() == 3
+
+
+def test_command_line_trainer(spark, scratch, capsys):
+    """The packaged trainer reads CSV shards by pattern and writes towers, both indexes and history."""
+    import os
+    import uuid
+
+    from basketflow import cli
+
+    root = os.path.join(scratch, "cli-" + uuid.uuid4().hex)
+    # Made-up interactions for the test; item codes keep their leading zeros.
+    rows = [(u, f"{(u * 7 + j) % 40:014d}") for u in range(60) for j in range(4)]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id string")
+    df.where("user_id < 50").write.option("header", True).option("maxRecordsPerFile", 50).csv(root + "/train")
+    df.where("user_id >= 50").write.option("header", True).csv(root + "/validation")
+    model = root + "/model"
+    cli.main(["train", "--train", root + "/train/*.csv", "--validation", root + "/validation/*.csv",
+              "--model-dir", model, "--dimension", "8", "--optimizer", "adagrad", "--learning-rate", "0.1",
+              "--batch-size", "32", "--epochs", "2"])
+    out = capsys.readouterr().out
+    assert "epoch 0 loss" in out and "epoch 1 val_loss" in out
+    for part in ("towers", "index_exact", "index_approx", "history"):
+        assert os.path.isdir(os.path.join(model, part))
+    items = spark.read.parquet(model + "/index_exact")
+    assert items.count() == 40 and all(len(r["item_id"]) == 14 for r in items.collect())
