@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.vectors import one_hot
 from basketflow.operators.baselines import seeded_hash
 from basketflow.operators.numbering import number_rows
+from basketflow.operators.skew import salted_join
 
 
 def sampling_probability(train: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def index_ids(df: DataFrame, vocab: DataFrame, feature: str, column: str | None
     column = column or feature
     out = out or f"{feature}_idx"
     v = vocab.where(F.col("feature") == feature).select(F.col("token").alias("_tok"), F.col("idx").alias(out))
-    joined = df.join(v, df[column].cast("string") == v["_tok"], "left").drop("_tok")
+    keyed = df.withColumn("_tok", F.col(column).cast("string"))
+    joined = salted_join(keyed, v, ["_tok"], "left").drop("_tok")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("bigint"))
 
 

@@ -9,7 +9,8 @@ Scale notes: purchases are first reduced to one row per ``(user, item)`` with
 the first and last order that contains the item.  Every user-keyed join then
 sees at most one row per item a user bought, so a heavy account cannot put a
 large share of all lines into one task.  Joins that must see individual
-orders are keyed by ``order_id``.
+orders are keyed by ``order_id``, and the one join of orders with users is
+salted (:func:`basketflow.operators.skew.salted_join`).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.calendar import utc_hour, utc_weekday
 from basketflow.operators.curation import DEFAULT_SCOPE, OrderScope, scoped_lines
+from basketflow.operators.skew import salted_join
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ def eligible_user_features(user_attrs: DataFrame, eligible: DataFrame) -> DataFr
 def non_last_orders(purchases: DataFrame, eligible: DataFrame) -> DataFrame:
     """Order ids of eligible users other than their last order (one row per order)."""
     orders = purchases.select("user_id", "order_id").distinct()
-    return (orders.join(eligible.select("user_id", "last_order_id"), "user_id")
+    return (salted_join(orders, eligible.select("user_id", "last_order_id"), ["user_id"], salt_cols=["order_id"])
             .where(F.col("order_id") != F.col("last_order_id")).select("order_id"))
 
 
