@@ -66,8 +66,11 @@ def current_orders(fact: DataFrame, where: Column | None = None, drop_copies: bo
     """
     latest = fact.groupBy("order_id").agg(F.max("loaded_at").alias("loaded_at"))
     rows = fact if where is None else fact.where(where)
-    current = rows.join(latest, ["order_id", "loaded_at"], "left_semi")
-    return current.dropDuplicates(["order_id", "loaded_at"]) if drop_copies else current
+    if drop_copies:
+        # Copies collapse in the map-side partial aggregate, before the wide rows
+        # are shuffled, so even a very large group of copies costs one row per task.
+        rows = rows.dropDuplicates(["order_id", "loaded_at"])
+    return rows.join(latest, ["order_id", "loaded_at"], "left_semi")
 
 
 def curate_orders(fact: DataFrame, scope: OrderScope = DEFAULT_SCOPE) -> DataFrame:
