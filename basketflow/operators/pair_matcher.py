@@ -1,7 +1,8 @@
 """Text-pair matcher: one shared encoder scores two menu item names by a dot product.
 
-Encoder: token embeddings (64 values), masked mean over the name's tokens (so
-word order is ignored), then a 64-unit layer with ReLU.  ``logit = h_a . h_b +
+Encoder: token embeddings (64 values), pooled over the name's tokens by a sum
+(or a masked mean; either way word order is ignored), then a 64-unit layer
+with ReLU.  ``logit = h_a . h_b +
 bias`` is trained with binary cross-entropy.
 
 All weights are bounded by the vocabulary size, so they are broadcast.  Each
@@ -36,6 +37,7 @@ class MatcherConfig:
     steps_per_epoch: int = 100
     seed: int = 42
     shard_rows: int = 1_000_000
+    pooling: str = "sum"
 
 
 def init_params(vocab_size: int, cfg: MatcherConfig) -> dict[str, np.ndarray]:
@@ -46,8 +48,8 @@ def init_params(vocab_size: int, cfg: MatcherConfig) -> dict[str, np.ndarray]:
             "b": np.zeros(cfg.dim), "bias": np.zeros(1)}
 
 
-def _pool(params, token_lists):
-    """Masked mean of token embeddings per row (padding 0 ignored); also the flat (row, token) index."""
+def _pool(params, token_lists, pooling: str = "mean"):
+    """Masked mean (or sum) of token embeddings per row (padding 0 ignored); also the flat index."""
     rows, toks = [], []
     for r, t in enumerate(token_lists):
         t = np.asarray(t if t is not None else [], dtype=np.int64)
@@ -59,26 +61,28 @@ def _pool(params, token_lists):
     counts = np.bincount(rows, minlength=len(token_lists)).astype(np.float64)
     e = np.zeros((len(token_lists), params["E"].shape[1]))
     np.add.at(e, rows, params["E"][toks])
+    if pooling == "sum":
+        counts = np.ones_like(counts)
     e /= np.maximum(counts, 1.0)[:, None]
     return e, rows, toks, counts
 
 
-def encode(params, token_lists):
-    e, rows, toks, counts = _pool(params, token_lists)
+def encode(params, token_lists, pooling: str = "mean"):
+    e, rows, toks, counts = _pool(params, token_lists, pooling)
     z = e @ params["W"] + params["b"]
     return np.maximum(z, 0.0), (e, z, rows, toks, counts)
 
 
-def logits(params, tokens_a, tokens_b) -> np.ndarray:
-    ha, _ = encode(params, tokens_a)
-    hb, _ = encode(params, tokens_b)
+def logits(params, tokens_a, tokens_b, pooling: str = "mean") -> np.ndarray:
+    ha, _ = encode(params, tokens_a, pooling)
+    hb, _ = encode(params, tokens_b, pooling)
     return (ha * hb).sum(axis=1) + params["bias"][0]
 
 
-def step_grads(params, tokens_a, tokens_b, y):
+def step_grads(params, tokens_a, tokens_b, y, pooling: str = "mean"):
     """Mean binary cross-entropy of a batch and the gradients of every weight."""
-    ha, ca = encode(params, tokens_a)
-    hb, cb = encode(params, tokens_b)
+    ha, ca = encode(params, tokens_a, pooling)
+    hb, cb = encode(params, tokens_b, pooling)
     s = (ha * hb).sum(axis=1) + params["bias"][0]
     loss = float(np.mean(np.maximum(s, 0) - y * s + np.log1p(np.exp(-np.abs(s)))))
     ds = (1.0 / (1.0 + np.exp(-s)) - y) / len(y)
@@ -106,7 +110,7 @@ def train_rows(params, state, cfg: MatcherConfig, pdf: pd.DataFrame, step0: int)
     for k in range(cfg.steps_per_epoch):
         idx = (np.arange(cfg.batch_size) + k * cfg.batch_size) % n
         idx = idx[: min(cfg.batch_size, n)]
-        loss, grads = step_grads(params, [a[i] for i in idx], [b[i] for i in idx], y[idx])
+        loss, grads = step_grads(params, [a[i] for i in idx], [b[i] for i in idx], y[idx], cfg.pooling)
         total += loss
         step += 1
         touched = np.flatnonzero(np.any(grads["E"] != 0, axis=1))
@@ -155,7 +159,7 @@ def fit_matcher(pairs: DataFrame, vocab_size: int, cfg: MatcherConfig = MatcherC
     return params, history
 
 
-def score_pairs(pairs: DataFrame, params: dict, key_cols: list[str]) -> DataFrame:
+def score_pairs(pairs: DataFrame, params: dict, key_cols: list[str], pooling: str = "mean") -> DataFrame:
     """Add ``logit`` to rows with ``tokens_a, tokens_b`` using broadcast weights."""
     spark = pairs.sparkSession
     ship_package(spark)
@@ -168,7 +172,7 @@ def score_pairs(pairs: DataFrame, params: dict, key_cols: list[str]) -> DataFram
             if len(pdf) == 0:
                 continue
             out = pdf[key_cols].copy()
-            out["logit"] = logits(p, pdf["tokens_a"].tolist(), pdf["tokens_b"].tolist())
+            out["logit"] = logits(p, pdf["tokens_a"].tolist(), pdf["tokens_b"].tolist(), pooling)
             yield out
 
     return spread(pairs.select(*key_cols, "tokens_a", "tokens_b")).mapInPandas(score, schema)

@@ -323,7 +323,7 @@ def score_context_requests(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return serving.lists_per_key(recs, keys)
 
 
-def fit_pair_matcher(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def fit_pair_matcher(spark: SparkSession, data_dir: str, seed: int = 42, pooling: str = "sum") -> DataFrame:
     """Train the shared name encoder on training shards; logits for every validation pair."""
     from basketflow.operators import pair_matcher, text
     from basketflow.plans import pairs as pair_jobs
@@ -341,8 +341,9 @@ def fit_pair_matcher(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     enc_b = text.encode_texts(names.select("_pid", F.col("product_name_b").alias("text")), vocab, key="_pid")
     encoded = (names.join(enc_a.withColumnRenamed("tokens", "tokens_a"), "_pid")
                .join(enc_b.withColumnRenamed("tokens", "tokens_b"), "_pid"))
-    weights, _history = pair_matcher.fit_matcher(encoded.where(F.col("split") == "train"), n_tokens)
+    cfg = pair_matcher.MatcherConfig(seed=seed, pooling=pooling)
+    weights, _history = pair_matcher.fit_matcher(encoded.where(F.col("split") == "train"), n_tokens, cfg)
     pair_matcher.save_matcher(weights, vocab, new_output_path(spark, "pair_matcher"))
     scored = pair_matcher.score_pairs(encoded.where(F.col("split") == "validation"), weights,
-                                      ["item_a", "item_b", "target"])
+                                      ["item_a", "item_b", "target"], pooling)
     return scored.select("item_a", "item_b", F.col("target").cast("int"), "logit")

@@ -69,17 +69,18 @@ def test_tower_gradients(kind):
         assert np.allclose(g, _numeric_grad(loss, dense[name]), atol=1e-3), name
 
 
-def test_matcher_gradients():
+@pytest.mark.parametrize("pooling", ["sum", "mean"])
+def test_matcher_gradients(pooling):
     cfg = pair_matcher.MatcherConfig(dim=4)
     params = pair_matcher.init_params(6, cfg)
     params["b"] = np.full(4, 0.3)
     a = [[2, 3], [4], [], [5, 2, 2]]
     b = [[3], [4, 5], [2], [1]]
     y = np.array([1.0, 0.0, 1.0, 0.0])
-    _, grads = pair_matcher.step_grads(params, a, b, y)
+    _, grads = pair_matcher.step_grads(params, a, b, y, pooling)
 
     def loss():
-        s = pair_matcher.logits(params, a, b)
+        s = pair_matcher.logits(params, a, b, pooling)
         return float(np.mean(np.maximum(s, 0) - y * s + np.log1p(np.exp(-np.abs(s)))))
 
     for name in pair_matcher.PARAM_NAMES:
