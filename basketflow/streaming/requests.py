@@ -44,8 +44,12 @@ def request_stream(spark: SparkSession, path: str, files_per_trigger: int | None
 
 def start_answering(stream: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame, answers_path: str,
                     rejected_path: str, checkpoint_path: str, k: int = 10, repeat_window: str = "1 day",
-                    available_now: bool = True):
-    """Start the streaming query; returns the ``StreamingQuery``."""
+                    available_now: bool = True, state_partitions: int | None = None):
+    """Start the streaming query; returns the ``StreamingQuery``.
+
+    ``state_partitions`` sets the number of de-duplication state partitions of a
+    new query (a restarted query keeps the number stored in its checkpoint).
+    """
     deduped = (stream.where(F.col("model") == "ids")
                .withWatermark("received_at", repeat_window)
                .dropDuplicatesWithinWatermark(["request_id"]))
@@ -63,7 +67,16 @@ def start_answering(stream: DataFrame, user_vectors: DataFrame, item_vectors: Da
     writer = (deduped.writeStream.foreachBatch(answer_batch)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def _answered_ids(spark: SparkSession, answers_path: str) -> DataFrame | None:
