@@ -6,8 +6,10 @@ ascending.  Vector length matters: this is not cosine similarity.
 Plan.  Queries stay partitioned as they are and are scored in Arrow batches
 with NumPy (one matrix product per batch of queries, then a partial sort that
 keeps k per query), so no pair of query and item is ever a row.  The item
-catalogue is broadcast when its row count is within ``max_broadcast_items``
-(checked with a count first).  Beyond that, queries and items are cut into
+catalogue is broadcast when its row count and size are within
+``max_broadcast_items`` and ``max_broadcast_bytes`` (checked with a count
+first); query rows are scored in chunks sized so one score matrix stays near
+64 MB whatever the catalogue size.  Beyond that, queries and items are cut into
 blocks, block pairs meet in ``cogroup().applyInPandas`` with both sides of a
 group bounded, each group keeps k per query, and a per-query window merges the
 k-per-block candidates.
@@ -27,7 +29,14 @@ from basketflow.functions.vectors import as_double_vector
 from basketflow.session import ship_package, spread
 
 DEFAULT_MAX_BROADCAST_ITEMS = 250_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 << 20
 _QUERY_CHUNK = 256
+_SCORE_CELLS = 8_000_000  # scores held at once per task (doubles), about 64 MB
+
+
+def query_chunk(n_items: int) -> int:
+    """Query rows scored together so one score matrix stays near ``_SCORE_CELLS`` entries."""
+    return max(1, min(_QUERY_CHUNK, _SCORE_CELLS // max(1, n_items)))
 
 
 def _matrix(values) -> np.ndarray:
@@ -97,6 +106,7 @@ def _attach_exclusions(queries: DataFrame, exclusions: DataFrame | None, key_col
 def exact_top_k(queries: DataFrame, items: DataFrame, k: int, key_cols: list[str],
                 exclusions: DataFrame | None = None, vector_col: str = "vector",
                 max_broadcast_items: int = DEFAULT_MAX_BROADCAST_ITEMS,
+                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
                 item_block_rows: int = 100_000, query_block_rows: int = 50_000) -> DataFrame:
     """The k best items per query row: ``key_cols, rank, item_id, score``.
 
@@ -110,7 +120,9 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int, key_cols: list[str
     it = items.select("item_id", as_double_vector(F.col(vector_col)).alias("_v"))
     schema = _result_schema(queries, key_cols)
     n_items = it.count()
-    if n_items <= max_broadcast_items:
+    first = it.select(F.size("_v")).first()
+    dim = first[0] if first else 0
+    if n_items <= max_broadcast_items and n_items * max(dim, 1) * 8 <= max_broadcast_bytes:
         return _broadcast_top_k(q, it, k, key_cols, schema)
     return _blocked_top_k(q, it, k, key_cols, schema, n_items, item_block_rows, query_block_rows)
 
@@ -142,9 +154,10 @@ def _broadcast_top_k(q: DataFrame, it: DataFrame, k: int, key_cols: list[str], s
         dim = item_mat.shape[1] if item_mat.size else 0
         arrow_ids = pa.array(item_ids, type=pa.string())
         position = None
+        step = query_chunk(len(item_ids))
         for batch in batches:
-            for start in range(0, batch.num_rows, _QUERY_CHUNK):
-                chunk = batch.slice(start, _QUERY_CHUNK)
+            for start in range(0, batch.num_rows, step):
+                chunk = batch.slice(start, step)
                 n = chunk.num_rows
                 if n == 0:
                     continue
@@ -187,8 +200,9 @@ def _blocked_top_k(q: DataFrame, it: DataFrame, k: int, key_cols: list[str], sch
         ids = right["item_id"].to_numpy(dtype=object)
         mat = _matrix(right["_v"].tolist())
         out = []
-        for start in range(0, len(left), _QUERY_CHUNK):
-            chunk = left.iloc[start:start + _QUERY_CHUNK]
+        step = query_chunk(len(ids))
+        for start in range(0, len(left), step):
+            chunk = left.iloc[start:start + step]
             s = _matrix(chunk["_v"].tolist()) @ mat.T
             for r, excl in enumerate(chunk["_excl"].tolist()):
                 if excl is not None and len(excl):
