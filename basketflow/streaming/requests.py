@@ -7,9 +7,10 @@ de-duplication state (``dropDuplicatesWithinWatermark``).  Late rows relative
 to ``sent_at`` are answered like any other; the watermark only bounds how long
 a repeat is remembered.
 
-Each micro-batch drops the request ids already present in the answer folder,
-is scored with the batch operator and appended under its batch id, so the
-write is idempotent by ``request_id``.  Spark commits a batch's files
+Each micro-batch drops the request ids already present in the answer folder
+(answers are partitioned by a bucket of the request id, so only the batch's
+buckets are read), is scored with the batch operator and appended with its
+batch id, so the write is idempotent by ``request_id``.  Spark commits a batch's files
 atomically and replays an uncommitted batch after a restart from the
 checkpoint; :func:`read_answers` also keeps one row per ``(request_id,
 instance)``, preferring the earliest batch, so a replay can never show twice.
@@ -55,12 +56,13 @@ def start_answering(stream: DataFrame, user_vectors: DataFrame, item_vectors: Da
                .dropDuplicatesWithinWatermark(["request_id"]))
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        answered = _answered_ids(batch.sparkSession, answers_path)
+        buckets = [r[0] for r in batch.select(_bucket()).distinct().collect()]
+        answered = _answered_ids(batch.sparkSession, answers_path, buckets)
         if answered is not None:
             batch = batch.join(answered, "request_id", "left_anti")
         answers, rejected = serving.score_id_requests(batch, user_vectors, item_vectors, k)
-        (answers.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(answers_path))
+        (answers.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", _bucket())
+         .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(answers_path))
         (rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(rejected_path))
 
@@ -79,14 +81,26 @@ def start_answering(stream: DataFrame, user_vectors: DataFrame, item_vectors: Da
         spark.conf.set(key, before)
 
 
-def _answered_ids(spark: SparkSession, answers_path: str) -> DataFrame | None:
-    """Request ids already in the answer folder (None before the first batch has written)."""
+ANSWER_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    """The answer folder's partition of a request id."""
+    return F.pmod(F.col("request_id"), F.lit(ANSWER_BUCKETS)).cast("int").alias("bucket")
+
+
+def _answered_ids(spark: SparkSession, answers_path: str, buckets: list[int]) -> DataFrame | None:
+    """Request ids already answered in the given buckets (None before the first batch has written).
+
+    Answers are partitioned by bucket, so only those folders are read.
+    """
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.parquet(answers_path).select("request_id").distinct()
+        done = spark.read.parquet(answers_path)
     except AnalysisException:
         return None
+    return done.where(F.col("bucket").isin(*buckets)).select("request_id").distinct()
 
 
 def read_answers(spark: SparkSession, answers_path: str) -> DataFrame:
