@@ -26,7 +26,8 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout queries with their user's vocabulary index (0 when unseen)."""
     ds = Datasets(spark, data_dir)
-    vocab = context_vocabulary(ds.context_train())
+    # Each feature is numbered on its own, so the user entries need only the user feature.
+    vocab = features.build_vocabulary(ds.context_train(), numeric=["user_id"], text=[])
     return features.index_ids(ds.context_queries(), vocab, "user_id", out="user_idx").select(
         "user_id", "dow", "hod", "user_idx")
 
