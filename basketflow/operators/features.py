@@ -161,3 +161,27 @@ EXPORT_SPLIT_CSV_SQL = """
     SELECT 'train' AS split, user_id, item_id FROM ({0})
     UNION ALL SELECT 'holdout' AS split, user_id, item_id FROM ({1})
 """.format(*_split_sql())
+
+
+def distinct_entities(rows: DataFrame) -> DataFrame:
+    """Distinct query rows (user, weekday, hour) and candidate rows (item, category, brand) of training rows.
+
+    One table with ``entity`` 'query' or 'candidate'; the other side's columns are null.
+    """
+    q = rows.select(F.lit("query").alias("entity"), "user_id", "dow", "hod",
+                    F.lit(None).cast("string").alias("item_id"), F.lit(None).cast("bigint").alias("category_id"),
+                    F.lit(None).cast("bigint").alias("brand_id")).distinct()
+    c = rows.select(F.lit("candidate").alias("entity"), F.lit(None).cast("bigint").alias("user_id"),
+                    F.lit(None).cast("int").alias("dow"), F.lit(None).cast("int").alias("hod"),
+                    "item_id", "category_id", "brand_id").distinct()
+    return q.unionByName(c)
+
+
+DISTINCT_ENTITIES_SQL = """
+    WITH c AS ({0})
+    SELECT DISTINCT 'query' AS entity, user_id, dow, hod, CAST(NULL AS VARCHAR) AS item_id,
+           CAST(NULL AS BIGINT) AS category_id, CAST(NULL AS BIGINT) AS brand_id FROM c
+    UNION ALL
+    SELECT DISTINCT 'candidate', CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), CAST(NULL AS INTEGER),
+           item_id, category_id, brand_id FROM c
+""".format(_context_sql()[0])

@@ -66,3 +66,8 @@ def export_splits_to(ds: Datasets, root: str) -> DataFrame:
 def export_split_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and holdout splits as CSV folders with a header, read back with declared types."""
     return export_splits_to(Datasets(spark, data_dir), new_output_path(spark, "split_csv"))
+
+
+def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct query and candidate rows of the context training data (the towers' vocabulary inputs)."""
+    return features.distinct_entities(Datasets(spark, data_dir).context_train())
