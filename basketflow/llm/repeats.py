@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.session import materialize, ship_package
@@ -242,3 +242,21 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_
             .join(runs, _KEYS, "left")
             .select(*[F.col(f"`{c}`") for c in kept],
                     F.coalesce("_runs", none).alias("repeats")))
+
+
+def without_ranges(text: Column, ranges: Column) -> Column:
+    """The text's UTF-8 bytes without the given byte ranges."""
+    data = F.encode(text, "UTF-8")
+    none = F.struct(F.lit(b"").alias("kept"), F.lit(0).alias("at"))
+    cut = F.aggregate(ranges, none, lambda s, r: F.struct(
+        F.concat(s["kept"], F.substring(data, s["at"] + 1, r["start"] - s["at"])).alias("kept"), r["end"].alias("at")))
+    return F.when(F.size(ranges) > 0, F.concat(cut["kept"], F.substring(data, cut["at"] + 1, F.octet_length(text))))\
+        .otherwise(data)
+
+
+def whole_characters(data: Column) -> Column:
+    """UTF-8 bytes as text, leaving out characters of which only a part is there."""
+    def per_batch(values):
+        return values.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
+
+    return F.pandas_udf(per_batch, "string")(data)

@@ -44,16 +44,17 @@ def shingle_fingerprint(text: str | None, words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, bits``: each row's fingerprint as a signed 64-bit integer (null or blank text: 0)."""
+    """``doc_id, text_hash, bits``: each row's fingerprint as a signed 64-bit integer (null or blank text: 0)."""
     ship_package(documents.sparkSession)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([shingle_fingerprint(t.as_py(), words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            bits = np.array([shingle_fingerprint(t.as_py(), words) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bits.view(np.int64))],
+                                             ["doc_id", "text_hash", "bits"])
 
-    return documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        per_batch, "doc_id long, bits long")
+    return documents.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                            F.col(text_col).alias("text")).mapInArrow(per_batch, "doc_id long, text_hash long, bits long")
 
 
 def covering_masks(distance: int) -> list[int]:
@@ -97,20 +98,34 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, words: int = 3, distance: int = 2,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, fingerprint`` (16 hex digits) and ``component_id``.
+    """One row per document: ``doc_id, fingerprint`` (16 hex digits), ``component_id, text_hash, kept``.
 
     ``component_id`` is the smallest id reachable over links of at most ``distance``
     differing bits, the document included.  Equal texts share a fingerprint and so a
     component; texts without words have fingerprint zero and are linked like any other.
     Rows with a null id keep their fingerprint and join the component of the others
-    (null only where no member has an id).  Only the two named columns are read.
+    (null only where no member has an id).  ``kept`` marks one row of each component,
+    that of the smallest id, and with it rows equal in id and text.  Only the two named
+    columns are read.
     """
     marked = materialize(fingerprints(documents, words, id_col, text_col))
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("least"))
+    row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
+    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("least"), F.min(row).alias("one"))
     groups = connected_components(near_links(distinct.select("bits"), distance))
     groups = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
         "component", F.coalesce("component", "bits"))
-    least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    labels = groups.join(least, "component").select("bits", "component_id")
+    least = groups.groupBy("component").agg(F.min("least").alias("component_id"), F.min("one").alias("one"))
+    labels = groups.select("bits", "component").join(least, "component")
     return marked.join(labels, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "text_hash",
+        (F.col("one") == row).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, words: int = 3, distance: int = 2,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each component of :func:`near_duplicates`, with all its columns."""
+    kept = near_duplicates(documents, words, distance, id_col, text_col).where("kept").select(
+        F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_hash"))
+    keyed = documents.withColumns({"_row_id": F.col(id_col).cast("long"), "_row_hash": F.xxhash64(text_col)})
+    return keyed.join(kept, F.col("_row_id").eqNullSafe(F.col("_kept_id")) & (F.col("_row_hash") == F.col("_kept_hash")),
+                      "left_semi").dropDuplicates(["_row_id", "_row_hash"]).drop("_row_id", "_row_hash")
