@@ -17,19 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.word_ids import WordEncoder, _Memory
+from basketflow.llm.word_ids import Memory
 from basketflow.session import ship_package
 
 LINES = r"(?m)^"
 _PIECES = re.compile(r"(?<=\S)(?= )")
 
 
-class TokenPlaces(WordEncoder):
+class TokenPlaces:
     """Character range of every token; as with ids, each distinct word is encoded once."""
 
     def __init__(self, tokenizer_file: str):
-        super().__init__(tokenizer_file)
-        self.memory = _Memory(self.encode_piece)
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        self.memory = Memory(lambda memory, word: self.encode_piece(memory.lead + word))
 
     def encode_piece(self, piece: str) -> bytes:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).offsets, "<i4").tobytes()
