@@ -124,17 +124,17 @@ def _surroundings(keyed: DataFrame, asked: DataFrame, length: int) -> DataFrame:
             out = []
             for row_id, text_hash, text, ask in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = text.encode("utf-8", "surrogatepass")
-                out += [(row_id, text_hash, a["anchor"], a["kinds"], a["first"], data[a["first"]:a["last"] + length])
+                out += [(row_id, text_hash, a["anchor"], a["first"], data[a["first"]:a["last"] + length])
                         for a in ask]
             for at in range(0, len(out), 20_000):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out[at:at + 20_000], strict=True), (
-                        *[pa.int64()] * 4, pa.int32(), pa.binary()), strict=True)],
-                    [*_KEYS, "anchor", "kinds", "first", "bytes"])
+                        *[pa.int64()] * 3, pa.int32(), pa.binary()), strict=True)],
+                    [*_KEYS, "anchor", "first", "bytes"])
 
-    per_row = asked.groupBy(*_KEYS).agg(F.collect_set(F.struct("first", "last", "anchor", "kinds")).alias("ask"))
+    per_row = asked.groupBy(*_KEYS).agg(F.collect_set(F.struct("first", "last", "anchor")).alias("ask"))
     return keyed.join(per_row, _KEYS).select(*_KEYS, "text", "ask").mapInArrow(
-        cut, "_id long, _text long, anchor long, kinds long, first int, bytes binary").dropDuplicates([*_KEYS, "first"])
+        cut, "_id long, _text long, anchor long, first int, bytes binary").dropDuplicates([*_KEYS, "first"])
 
 
 def _compare_in_task(around: DataFrame, length: int) -> DataFrame:
@@ -198,20 +198,21 @@ def repeated_starts(keyed: DataFrame, length: int) -> DataFrame:
                  pa.array(last.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64))],
                 [*_KEYS, "first", "last", "anchor", "around"])
 
-    found = materialize(keyed.where(F.octet_length("text") >= length).mapInArrow(
-        find, "_id long, _text long, first int, last int, anchor long, around long"))
-    groups = found.groupBy("anchor", "around").agg(F.count("*").alias("n"),
-                                                   F.min(F.struct(*_KEYS, "first")).alias("one"))
-    shared = groups.groupBy("anchor").agg(F.sum("n").alias("all"), F.count("*").alias("kinds")).where(F.col("all") > 1)
-    groups = groups.join(shared, "anchor").select("anchor", "around", "n", "one", "kinds")
-    found = materialize(found.join(groups, ["anchor", "around"]).select(
-        *_KEYS, "first", "last", "anchor", "kinds", (F.col("n") > 1).alias("whole"),
-        ((F.col("kinds") > 1) & (F.col("one") == F.struct(*_KEYS, "first"))).alias("compare"))
-        .where("whole or compare"))
-    around = materialize(_surroundings(keyed, found.where("compare"), length))
-    return (found.where("whole").select(*_KEYS, "first", "last")
-            .unionByName(_compare_in_task(around.where(F.col("kinds") <= _FEW), length))
-            .unionByName(_compare_by_string(around.where(F.col("kinds") > _FEW), length)))
+    # Found anew for each of its two uses: that costs less than keeping a row per anchor.
+    every = keyed.where(F.octet_length("text") >= length).mapInArrow(
+        find, "_id long, _text long, first int, last int, anchor long, around long")
+    shared = every.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b")
+                                         ).where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
+    found = materialize(every.join(shared, "anchor"))
+    mixed = found.where("mixed").withColumn("place", F.xxhash64(*_KEYS, "first"))
+    groups = mixed.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("place").alias("one"))
+    mixed = mixed.join(groups, ["anchor", "around"])
+    around = materialize(_surroundings(keyed, mixed.where("place = one"), length))
+    many = around.groupBy("anchor").count().where(F.col("count") > _FEW).select("anchor")
+    return (found.where("not mixed").select(*_KEYS, "first", "last")
+            .unionByName(mixed.where("n > 1").select(*_KEYS, "first", "last"))
+            .unionByName(_compare_in_task(around.join(many, "anchor", "left_anti"), length))
+            .unionByName(_compare_by_string(around.join(many, "anchor", "left_semi"), length)))
 
 
 def find_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
