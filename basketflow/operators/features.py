@@ -19,10 +19,10 @@ from basketflow.operators.skew import salted_join
 
 def sampling_probability(train: DataFrame) -> DataFrame:
     """Each row with its item's share of all rows (``candidate_sampling_probability``)."""
-    total = train.count()
     counts = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.join(F.broadcast(counts.agg(F.sum("_n").alias("_total"))))  # one row
     return train.join(counts, "item_id").select(
-        "user_id", "item_id", (F.col("_n") / F.lit(float(total) if total else 1.0)).alias("candidate_sampling_probability"))
+        "user_id", "item_id", (F.col("_n") / F.col("_total")).alias("candidate_sampling_probability"))
 
 
 def build_vocabulary(df: DataFrame, numeric: list[str], text: list[str]) -> DataFrame:

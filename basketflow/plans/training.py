@@ -205,21 +205,11 @@ TRAINER_MODEL = training.TowerConfig(kind="ids", dim=128, optimizer=Optimizer("a
                                      epochs=1, patience=5)
 
 
-def describe_csv(spark: SparkSession, pattern: str, sample_lines: int = 1000) -> list[tuple[str, str]]:
-    """Column names (from the header) and types inferred from a bounded sample of data lines.
-
-    Only ``sample_lines`` lines are read and parsed, so checking a large input
-    costs one small read, not a pass over all files.
-    """
-    names = spark.read.option("header", True).csv(pattern).columns
-    header = ",".join(names)
-    lines = [r["value"] for r in spark.read.text(pattern).limit(sample_lines + 64).collect()
-             if r["value"] != header][:sample_lines]
-    if not lines:
-        return [(n, "string") for n in names]
-    sample = spark.read.option("inferSchema", True).csv(spark.sparkContext.parallelize(lines))
-    types = [f.dataType.simpleString() for f in sample.schema.fields]
-    return list(zip(names, types + ["string"] * (len(names) - len(types))))
+def describe_csv(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """Column names (from the header) and types inferred from all lines; whole numbers of any size are one type."""
+    whole = {"int": "whole number", "bigint": "whole number"}
+    fields = spark.read.option("header", True).option("inferSchema", True).csv(pattern).schema.fields
+    return [(f.name, whole.get(f.dataType.simpleString(), f.dataType.simpleString())) for f in fields]
 
 
 def check_same_columns(spark: SparkSession, train_pattern: str, validation_pattern: str) -> None:

@@ -107,6 +107,13 @@ def publish_table(df: DataFrame, name: str, path: str | None = None,
     return published
 
 
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """The latest version of the table ``name``, published by this session or any other."""
+    base = f"{output_root(spark)}/{name}"
+    versions = {part for file in spark.read.parquet(base).inputFiles() for part in file.split("/") if part.startswith("v=")}
+    return spark.read.parquet(f"{base}/{max(versions)}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
 
@@ -155,8 +162,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least the session's default parallelism.
 
     Used before CPU-heavy per-row stages (scoring against a catalogue) whose
-    input may be a handful of large files; inputs that already have enough
-    partitions are left as they are, so nothing is shuffled at scale.
+    input may be a handful of large files; inputs of at least as many files are
+    left as they are.  Files are counted without running a job.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+    return df if len(df.inputFiles()) >= target else df.repartition(target)

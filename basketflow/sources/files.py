@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Keep text exactly as it is: outer white space, quotes, backslashes and line breaks within a value.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "lineSep": "\n"}
+
 INTERACTIONS_SCHEMA = "user_id bigint, item_id string"
 
 PAIR_COLUMNS = ["item_a", "product_name_a", "product_description_a", "section_name_a",
@@ -21,7 +24,7 @@ PAIR_TEXT_COLUMNS = [c for c in PAIR_COLUMNS if c not in ("item_a", "item_b", "t
 def export_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",",
                max_rows_per_file: int | None = None) -> DataFrame:
     """Write ``df`` as CSV files under ``path``; return them read back with ``df``'s schema."""
-    writer = df.write.mode("errorifexists").option("header", header).option("sep", sep)
+    writer = df.write.mode("errorifexists").option("header", header).option("sep", sep).options(**EXACT_TEXT)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
     writer.csv(path)
@@ -37,7 +40,8 @@ def write_csv_shards(df: DataFrame, path: str, shard_rows: int = 100_000, header
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True,
              sep: str = ",") -> DataFrame:
     """Read CSV files (a folder or a glob pattern) with declared types."""
-    return spark.read.schema(schema).option("header", header).option("sep", sep).csv(path)
+    return (spark.read.schema(schema).option("header", header).option("sep", sep).option("multiLine", True)
+            .options(**EXACT_TEXT).csv(path))
 
 
 def read_interactions_csv(spark: SparkSession, pattern: str) -> DataFrame:
@@ -61,7 +65,7 @@ def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     """Pair shards: ';'-separated, nine text columns, malformed records and non-integer targets skipped."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in PAIR_COLUMNS])
     raw = (spark.read.schema(schema).option("header", True).option("sep", ";")
-           .option("mode", "DROPMALFORMED").option("multiLine", False).csv(path))
+           .option("mode", "DROPMALFORMED").option("multiLine", True).options(**EXACT_TEXT).csv(path))
     typed = raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in PAIR_TEXT_COLUMNS else F.col(c)
                          for c in PAIR_COLUMNS[:-1]],
                        F.col("target").try_cast("int").alias("target"))

@@ -1,14 +1,11 @@
 """Answer prediction requests as they arrive, exactly once per request id.
 
 The request log is read as a file stream.  Retries and copies share a
-``request_id``: within a micro-batch they collapse to one row, and across
-batches an event-time watermark on ``received_at`` keeps a bounded
-de-duplication state (``dropDuplicatesWithinWatermark``).  Late rows relative
-to ``sent_at`` are answered like any other; the watermark only bounds how long
-a repeat is remembered.
-
-Each micro-batch drops the request ids already present in the answer folder
-(answers are partitioned by a bucket of the request id, so only the batch's
+``request_id``: within a micro-batch they collapse to one row, and across batches
+the ids written so far are looked up, so no request is too late to be answered.
+
+Each micro-batch drops the request ids already present in the answer and reject folders
+(both are partitioned by a bucket of the request id, so only the batch's
 buckets are read), is scored with the batch operator and appended with its
 batch id, so the write is idempotent by ``request_id``.  Spark commits a batch's files
 atomically and replays an uncommitted batch after a restart from the
@@ -27,12 +24,9 @@ REQUEST_SCHEMA = "request_id bigint, model string, sent_at timestamp, received_a
 
 
 def as_glob(path: str) -> str:
-    """A glob matching ``path`` and files beside it sharing its name as prefix.
-
-    File stream sources watch a folder or a glob; a table stored as one file
-    is watched through a glob on its name.
-    """
-    return path.rstrip("/") + "*"
+    """A glob that matches exactly ``path``, file or folder: file streams don't watch the path of a single file."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def request_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -44,41 +38,29 @@ def request_stream(spark: SparkSession, path: str, files_per_trigger: int | None
 
 
 def start_answering(stream: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame, answers_path: str,
-                    rejected_path: str, checkpoint_path: str, k: int = 10, repeat_window: str = "1 day",
-                    available_now: bool = True, state_partitions: int | None = None):
+                    rejected_path: str, checkpoint_path: str, k: int = 10, available_now: bool = True):
     """Start the streaming query; returns the ``StreamingQuery``.
 
-    ``state_partitions`` sets the number of de-duplication state partitions of a
-    new query (a restarted query keeps the number stored in its checkpoint).
+    Requests are answered however late they arrive.
     """
-    deduped = (stream.where(F.col("model") == "ids")
-               .withWatermark("received_at", repeat_window)
-               .dropDuplicatesWithinWatermark(["request_id"]))
-
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        buckets = [r[0] for r in batch.select(_bucket()).distinct().collect()]
-        answered = _answered_ids(batch.sparkSession, answers_path, buckets)
-        if answered is not None:
-            batch = batch.join(answered, "request_id", "left_anti")
-        answers, rejected = serving.score_id_requests(batch, user_vectors, item_vectors, k)
-        (answers.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", _bucket())
-         .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(answers_path))
-        (rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(rejected_path))
-
-    writer = (deduped.writeStream.foreachBatch(answer_batch)
+        batch = batch.dropDuplicates(["request_id"]).persist()  # read for the buckets, the answers and the rejects
+        try:
+            buckets = [r[0] for r in batch.select(_bucket()).distinct().collect()]
+            fresh = batch
+            for path in (answers_path, rejected_path):
+                done = _written_ids(batch.sparkSession, path, buckets)
+                fresh = fresh if done is None else fresh.join(done, "request_id", "left_anti")
+            for rows, path in zip(serving.score_id_requests(fresh, user_vectors, item_vectors, k),
+                                  (answers_path, rejected_path), strict=True):
+                (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", _bucket())
+                 .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path))
+        finally:
+            batch.unpersist()
+
+    writer = (stream.where(F.col("model") == "ids").writeStream.foreachBatch(answer_batch)
               .option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    if state_partitions is None:
-        return writer.start()
-    spark = stream.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 ANSWER_BUCKETS = 64
@@ -89,15 +71,15 @@ def _bucket() -> F.Column:
     return F.pmod(F.col("request_id"), F.lit(ANSWER_BUCKETS)).cast("int").alias("bucket")
 
 
-def _answered_ids(spark: SparkSession, answers_path: str, buckets: list[int]) -> DataFrame | None:
-    """Request ids already answered in the given buckets (None before the first batch has written).
+def _written_ids(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """Request ids already written in the given buckets (None before the first batch has written).
 
-    Answers are partitioned by bucket, so only those folders are read.
+    Answers and rejects are partitioned by bucket, so only those folders are read.
     """
     from pyspark.errors import AnalysisException
 
     try:
-        done = spark.read.parquet(answers_path)
+        done = spark.read.parquet(path)
     except AnalysisException:
         return None
     return done.where(F.col("bucket").isin(*buckets)).select("request_id").distinct()
