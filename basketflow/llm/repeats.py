@@ -34,7 +34,7 @@ LENGTH = 400
 _BLOCK = 1 << 19          # string starts handled at once, so that very long texts need little memory
 _PLACE = np.uint64((1 << 20) - 1)
 _BASE = 0x9E3779B97F4A7C15
-_FEW = 200                # anchors with more different surroundings are compared string by string
+_FEW = 5000               # surroundings of an anchor that one task compares (about 3 MB of text, 50 MB of hashes)
 _KEYS = ["_id", "_text"]  # a row's id and text hash: equal rows are equal in both
 
 
@@ -203,10 +203,11 @@ def repeated_starts(keyed: DataFrame, length: int) -> DataFrame:
         find, "_id long, _text long, first int, last int, anchor long, around long")
     shared = every.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b")
                                          ).where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
-    found = materialize(every.join(shared, "anchor"))
+    # Written out first, the counts are a join side of their own, and Spark can split an anchor with very many rows.
+    found = materialize(every.join(materialize(shared), "anchor"))
     mixed = found.where("mixed").withColumn("place", F.xxhash64(*_KEYS, "first"))
     groups = mixed.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("place").alias("one"))
-    mixed = mixed.join(groups, ["anchor", "around"])
+    mixed = mixed.join(materialize(groups), ["anchor", "around"])
     around = materialize(_surroundings(keyed, mixed.where("place = one"), length))
     many = around.groupBy("anchor").count().where(F.col("count") > _FEW).select("anchor")
     return (found.where("not mixed").select(*_KEYS, "first", "last")
