@@ -26,11 +26,11 @@ MAX_TOKENS = 14
 _FEATURES = 1 << 14
 _AROUND = 40  # characters of context on each side of a region with digits or @
 
-_ANCHOR = re.compile(r"[0-9@](?:[^\n]{0,12}[0-9@])*")
+_ANCHOR = re.compile(r"[0-9@](?:[^\n]{0,12}[0-9@]){0,300}")  # bounded, for long lines full of numbers
 _TOKEN = re.compile(r"[^\W_]+|[^\s\w]|_")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[Span]:
     out = [(a, b, "email") for a, b in _emails(text)]
     if re.search("[0-9]", text):
         out += [(*m.span(), "ip") for m in _IP.finditer(text)
-                if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+                if all(len(n := p.lstrip("0")) < 4 and int(n or 0) <= 255 for p in m[0].split("."))]
         out += [(*m.span(), "card") for m in _CARD.finditer(text)
                 if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
         if "+" in text:
@@ -107,7 +107,7 @@ class Region:
         parts = span.split(".")
         facts = (
             f"g{groups}:{letters}", f"s{signs}:{letters}", f"n{len(digits)}:{letters}", f"@{span.count('@')}",
-            f"i{len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts)}",
+            f"i{len(parts) == 4 and all(p.isdecimal() and len(p) < 4 and int(p) < 256 for p in parts)}",
             f"l{13 <= len(digits) <= 19 and not letters and luhn(digits)}:{len(digits)}",
             f"d{'@' in span and '.' in span[span.find('@'):]}:{span[0].isalnum()}", f"j{joined}", f"j{joined}:{signs}",
             f"b{before if not before.isdigit() else '0'}", f"t{j - i}", f"+{span[0]  if not span[0].isalnum() else 'a'}")
@@ -115,7 +115,7 @@ class Region:
 
 
 def regions(text: str) -> list[Region]:
-    """Regions of a text; those whose contexts touch are one, so no span falls between two."""
+    """Regions of a text; those whose contexts touch are one, up to about 4,000 characters."""
     merged: list[list[int]] = []
     for m in _ANCHOR.finditer(text):
         if merged and m.start() - merged[-1][1] <= 2 * _AROUND and m.end() - merged[-1][0] < 4000:

@@ -137,7 +137,7 @@ def _surroundings(keyed: DataFrame, asked: DataFrame, length: int) -> DataFrame:
         cut, "_id long, _text long, anchor long, first int, bytes binary").dropDuplicates([*_KEYS, "first"])
 
 
-def _compare_in_task(around: DataFrame, length: int) -> DataFrame:
+def _compare_in_task(around: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Repeated strings of anchors with few different surroundings, which meet in one task."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "anchor", 2000):
@@ -147,8 +147,8 @@ def _compare_in_task(around: DataFrame, length: int) -> DataFrame:
             starts = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             names = np.concatenate([string_hashes(d, 0, len(d) - length, length) for d in data])
             names = _mix(names + table.column("anchor").to_numpy().view(np.uint64)[row])
-            _, which, many = np.unique(names, return_inverse=True, return_counts=True)
-            again = np.flatnonzero(many[which] > 1)
+            _, earliest, which, many = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+            again = np.flatnonzero(earliest[which] != np.arange(len(names)) if keep_first else many[which] > 1)
             if len(again):
                 # strings of different rows are kept apart by a step of two
                 first, last = _runs(again + row[again])
@@ -160,11 +160,11 @@ def _compare_in_task(around: DataFrame, length: int) -> DataFrame:
                     [taken.column(k).combine_chunks() for k in _KEYS]
                     + [pa.array((base + x).astype(np.int32)) for x in (first, last)], [*_KEYS, "first", "last"])
 
-    return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    return around.repartition("anchor").sortWithinPartitions("anchor", *_KEYS, "first").mapInArrow(
         compare, "_id long, _text long, first int, last int")
 
 
-def _compare_by_string(around: DataFrame, length: int) -> DataFrame:
+def _compare_by_string(around: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Repeated strings of anchors with many different surroundings: one row per string, grouped by its hash."""
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,12 +181,18 @@ def _compare_by_string(around: DataFrame, length: int) -> DataFrame:
                        pa.array(names.view(np.int64))], [*_KEYS, "anchor", "first", "string"])
 
     rows = around.mapInArrow(strings, "_id long, _text long, anchor long, first int, string long")
-    again = rows.groupBy("anchor", "string").count().where("count > 1").select("anchor", "string")
-    return rows.join(again, ["anchor", "string"]).select(*_KEYS, "first", F.col("first").alias("last"))
+    place = F.struct(*_KEYS, "first")
+    again = rows.groupBy("anchor", "string").agg(F.count("*").alias("n"), *[F.min(place).alias("one")] * keep_first)
+    again = rows.join(again.where("n > 1").drop("n"), ["anchor", "string"])
+    return (again.where(place != F.col("one")) if keep_first else again).select(
+        *_KEYS, "first", F.col("first").alias("last"))
 
 
-def repeated_starts(keyed: DataFrame, length: int) -> DataFrame:
-    """Per row key, runs of string starts (``first`` to ``last``) whose string also starts elsewhere."""
+def repeated_starts(keyed: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
+    """Per row key, runs of string starts (``first`` to ``last``) whose string also starts elsewhere.
+
+    With ``keep_first``, only those whose string also starts earlier, in the order of row keys and places.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             got = [anchors(t.as_py().encode("utf-8", "surrogatepass"), length) for t in batch.column(2)]
@@ -205,24 +211,31 @@ def repeated_starts(keyed: DataFrame, length: int) -> DataFrame:
                                          ).where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
     # Written out first, the counts are a join side of their own, and Spark can split an anchor with very many rows.
     found = materialize(every.join(materialize(shared), "anchor"))
-    mixed = found.where("mixed").withColumn("place", F.xxhash64(*_KEYS, "first"))
+    place = F.struct(*_KEYS, "first") if keep_first else F.xxhash64(*_KEYS, "first")
+    mixed = (found if keep_first else found.where("mixed")).withColumn("place", place)
     groups = mixed.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("place").alias("one"))
     mixed = mixed.join(materialize(groups), ["anchor", "around"])
-    around = materialize(_surroundings(keyed, mixed.where("place = one"), length))
+    around = materialize(_surroundings(keyed, mixed.where("mixed and place = one"), length))
     many = around.groupBy("anchor").count().where(F.col("count") > _FEW).select("anchor")
-    return (found.where("not mixed").select(*_KEYS, "first", "last")
-            .unionByName(mixed.where("n > 1").select(*_KEYS, "first", "last"))
-            .unionByName(_compare_in_task(around.join(many, "anchor", "left_anti"), length))
-            .unionByName(_compare_by_string(around.join(many, "anchor", "left_semi"), length)))
+    if keep_first:  # equal surroundings after the first are later copies as a whole
+        whole = mixed.where("place != one").select(*_KEYS, "first", "last")
+    else:
+        whole = found.where("not mixed").select(*_KEYS, "first", "last").unionByName(
+            mixed.where("n > 1").select(*_KEYS, "first", "last"))
+    return (whole.unionByName(_compare_in_task(around.join(many, "anchor", "left_anti"), length, keep_first))
+            .unionByName(_compare_by_string(around.join(many, "anchor", "left_semi"), length, keep_first)))
 
 
 def find_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", keep_first: bool = False) -> DataFrame:
     """Add ``repeats``: the byte ranges (``start``, ``end`` exclusive) covered by repeated strings.
 
     A string of ``length`` UTF-8 bytes is repeated if it also starts anywhere else,
     in another row or in the same text; overlapping repeats count and ranges are
-    merged.  Null texts count as empty and stay null; repeated rows are copies of each
+    merged.  With ``keep_first``, a string counts only if it also starts earlier: in a row
+    of smaller id (equal ids: smaller text hash) or further up in the same text, so that
+    the first copy of a passage stays; rows equal in id and text then count as one row.
+    Null texts count as empty and stay null; repeated rows are copies of each
     other.  Rows without a repeat get an empty array.  All columns pass through, but
     for an existing ``repeats``, which is replaced.
     """
@@ -230,7 +243,7 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_
     text = F.coalesce(F.col(text_col), F.lit(""))
     row_id = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     keyed = documents.select(row_id.alias("_id"), F.xxhash64(text).alias("_text"), text.alias("text"))
-    runs = repeated_starts(keyed, length).select(*_KEYS, F.col("first").alias("start"),
+    runs = repeated_starts(keyed, length, keep_first).select(*_KEYS, F.col("first").alias("start"),
                                                  (F.col("last") + length).alias("end"))
     before = Window.partitionBy(*_KEYS).orderBy("start", "end")  # within one text
     covered = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))

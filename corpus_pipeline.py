@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove passages of 400 bytes or more that occur more than once in the corpus."""
-    found = repeats.find_repeats(docs)
+    """Remove later copies of passages of 400 bytes or more; the first copy stays."""
+    found = repeats.find_repeats(docs, keep_first=True)
     kept = repeats.whole_characters(repeats.without_ranges(F.col("text"), F.col("repeats")))
     return _with_text(docs, found, kept)
 

@@ -60,6 +60,25 @@ def test_repeats_equal_brute_force(documents, empty):
     assert repeats.find_repeats(empty, 60).count() == 0
 
 
+@pytest.mark.parametrize("few", [2, 5000])
+def test_first_copies_stay(spark, monkeypatch, few):
+    monkeypatch.setattr(repeats, "_FEW", few)
+    rng = random.Random(5)
+    passage, line = ("".join(rng.choices("abcdefgh ", k=k)) for k in (150, 70))
+    texts = [*made_up_texts(), line * 5, "end " + line * 3,
+             *["".join(rng.choices("ijklmnop ", k=80)) + passage + "".join(rng.choices("qrstuv ", k=80)) for _ in range(8)]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.repeats for r in repeats.find_repeats(table, 60, keep_first=True).collect()}
+    seen: set[bytes] = set()
+    for i, text in enumerate(texts):
+        data, later = (text or "").encode(), set()
+        for at in range(len(data) - 59):
+            if data[at:at + 60] in seen:
+                later |= set(range(at, at + 60))
+            seen.add(data[at:at + 60])
+        assert {j for r in found[i] for j in range(r.start, r.end)} == later
+
+
 def test_many_surroundings_are_compared_by_string(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_FEW", 3)
     rng = random.Random(2)
@@ -175,6 +194,8 @@ def test_personal_data_keeps_patterns_and_adds_forms(spark, sf001, documents, em
     base, spans = personal_data.find_spans(text, model)
     assert [text[a:b] for a, b, _ in base] == ["a.b@mail.example.com", "10.0.0.25", "4111 1111 1111 1111"]
     assert [text[a:b] for a, b, kind in spans if kind == "phone"] == ["(517) 555-4141"]
+    assert [s[2] for s in personal_data.find_spans("1.2.3.4² " + "0" * 5000 + "1.2.3.4 " + "7" * 300_000, model)[0]] == ["ip", "ip"]
+    personal_data.find_spans("12 345 " * 20_000, model)  # one long line of numbers
     marked = personal_data.mark_personal_data(spark.createDataFrame([(text,), (None,), ("clean",)], "text string"), model)
     redacted = [r[0] for r in marked.select(personal_data.redact(F.col("text"), F.col("personal.spans"))).collect()]
     assert redacted == ["mail <email>, ip 10.0.0.256 or <ip>, card <card> call <phone> now", None, "clean"]
