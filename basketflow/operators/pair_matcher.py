@@ -7,8 +7,8 @@ bias`` is trained with binary cross-entropy.
 
 All weights are bounded by the vocabulary size, so they are broadcast.  Each
 epoch the pairs are hashed into shards; every shard runs its mini-batches in
-``applyInPandas`` from the same starting weights, and the driver averages the
-shards' weights (parameter mixing).
+``applyInPandas`` from the same starting weights, and Spark averages the shards'
+weights (parameter mixing).
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,7 @@ class MatcherConfig:
     steps_per_epoch: int = 100
     seed: int = 42
     shard_rows: int = 1_000_000
+    shards: int | None = None  # by default one per shard_rows pairs
     pooling: str = "sum"
 
 
@@ -122,14 +125,14 @@ def train_rows(params, state, cfg: MatcherConfig, pdf: pd.DataFrame, step0: int)
 
 
 def _shard_runner(ctx):
-    """The per-shard training function of one epoch, reading its weights from a broadcast."""
+    """The per-shard training function of one epoch; ``values`` are a table's weights and then its optimizer state."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         p, s, c, s0 = ctx.value
         pdf = pdf.sort_values("ord", kind="stable")
         p2, st2, loss, steps = train_rows(p, s, c, pdf, s0)
-        rows = [(n, p2[n].reshape(-1).tolist(), st2[n].reshape(-1).tolist(), None) for n in PARAM_NAMES]
-        rows.append(("loss", [], [], loss / max(1, steps)))
-        return pd.DataFrame(rows, columns=["name", "values", "state", "loss"])
+        rows = [(n, [*p2[n].reshape(-1), *st2[n].reshape(-1)]) for n in PARAM_NAMES]
+        rows.append(("loss", [loss / max(1, steps)]))
+        return pd.DataFrame(rows, columns=["name", "values"])
     return run
 
 
@@ -138,7 +141,7 @@ def fit_matcher(pairs: DataFrame, vocab_size: int, cfg: MatcherConfig = MatcherC
     spark = pairs.sparkSession
     ship_package(spark)
     ex = materialize(pairs.select("tokens_a", "tokens_b", "target").withColumn("_rid", F.monotonically_increasing_id()))
-    shards = max(1, math.ceil(ex.count() / cfg.shard_rows))
+    shards = cfg.shards or max(1, math.ceil(ex.count() / cfg.shard_rows))
     params = init_params(vocab_size, cfg)
     state = {k: cfg.optimizer.init_state(v.shape) for k, v in params.items()}
     history, step0 = [], 0
@@ -147,14 +150,14 @@ def fit_matcher(pairs: DataFrame, vocab_size: int, cfg: MatcherConfig = MatcherC
         sharded = ex.select("tokens_a", "tokens_b", "target",
                             F.pmod(F.xxhash64(F.lit(cfg.seed), F.lit(epoch), "_rid"), F.lit(shards)).alias("shard"),
                             F.xxhash64(F.lit(cfg.seed + 1), F.lit(epoch), "_rid").alias("ord"))
-        out = sharded.groupBy("shard").applyInPandas(
-            _shard_runner(ctx), "name string, values array<double>, state array<double>, loss double").collect()
-        for n in PARAM_NAMES:
-            got = [r for r in out if r["name"] == n]
-            params[n] = np.mean([np.asarray(r["values"]) for r in got], axis=0).reshape(params[n].shape)
-            state[n] = np.mean([np.asarray(r["state"]) for r in got], axis=0).reshape(state[n].shape)
-        losses = [r["loss"] for r in out if r["name"] == "loss"]
-        history.append((epoch, float(np.mean(losses))))
+        out = sharded.groupBy("shard").applyInPandas(_shard_runner(ctx), "name string, values array<double>")
+        merged = {r["name"]: r["mean"].toArray() for r in  # one row per weight table
+                  out.groupBy("name").agg(Summarizer.mean(array_to_vector("values")).alias("mean")).collect()}
+        for n in PARAM_NAMES if merged else ():
+            size = params[n].size
+            params[n], state[n] = (part.reshape(old[n].shape) for part, old in (
+                (merged[n][:size], params), (merged[n][size:], state)))
+        history.append((epoch, float(merged["loss"][0]) if merged else math.nan))
         step0 += cfg.steps_per_epoch
     return params, history
 

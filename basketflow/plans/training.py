@@ -113,23 +113,33 @@ def fit_context_model(ds: Datasets, cfg: training.TowerConfig):
     return fitted, vocab, rows
 
 
-def context_item_vectors(fitted, vocab: DataFrame, rows: DataFrame) -> DataFrame:
-    """Item tower outputs for every item of the vocabulary."""
+def context_items(vocab: DataFrame, rows: DataFrame) -> DataFrame:
+    """``item_id, i, cat, brand``: the item tower's input for every item of the vocabulary."""
     items = vocab.where(F.col("feature") == "item_id").select(F.col("token").alias("item_id"), F.col("idx").alias("i"))
     feats = (features.index_ids(features.index_ids(rows.select("item_id", "category_id", "brand_id"), vocab,
                                                    "category_id", out="cat"), vocab, "brand_id", out="brand")
              .groupBy("item_id").agg(F.min("cat").alias("cat"), F.min("brand").alias("brand")))
-    return training.apply_item_tower(fitted, items.join(feats, "item_id", "left").fillna(0, ["cat", "brand"]))
+    return items.join(feats, "item_id", "left").fillna(0, ["cat", "brand"])
 
 
-def context_recommendations(fitted, vocab: DataFrame, rows: DataFrame, queries: DataFrame, k: int = 10,
+def save_context_model(fitted, vocab: DataFrame, rows: DataFrame, path: str) -> None:
+    """Save both towers with all that is needed to apply them: vocabularies, weights and item features."""
+    training.save_towers(fitted, vocab, CONTEXT_FEATURES, path)
+    context_items(vocab, rows).write.mode("errorifexists").parquet(f"{path}/items")
+
+
+def load_context_model(spark: SparkSession, path: str):
+    """(fitted, vocabulary, items) of a saved context model, as :func:`context_recommendations` takes them."""
+    return *training.load_fitted(spark, CONTEXT_FEATURES, path), spark.read.parquet(f"{path}/items")
+
+
+def context_recommendations(fitted, vocab: DataFrame, items: DataFrame, queries: DataFrame, k: int = 10,
                             key_cols: list[str] | None = None) -> DataFrame:
-    """Top-k items for query rows ``user_id, dow, hod`` (weekday 1..7) from a fitted context model."""
+    """Top-k of ``items`` for query rows ``user_id, dow, hod`` (weekday 1..7) from a fitted context model."""
     key_cols = key_cols or ["user_id", "dow", "hod"]
     q = features.index_ids(queries, vocab, "user_id", out="u").select(
         *key_cols, "u", (F.col("dow") - 1).cast("int").alias("_qdow"), F.col("hod").cast("int").alias("_qhod"))
-    items = context_item_vectors(fitted, vocab, rows)
-    return retrieval.exact_top_k(_query_vectors(fitted, q, key_cols), items, k, key_cols)
+    return retrieval.exact_top_k(_query_vectors(fitted, q, key_cols), training.apply_item_tower(fitted, items), k, key_cols)
 
 
 def _query_vectors(fitted, q: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -141,11 +151,17 @@ def _query_vectors(fitted, q: DataFrame, key_cols: list[str]) -> DataFrame:
     return out.select(*[F.col("_k_" + c).alias(c) for c in key_cols], "vector")
 
 
+def train_context_model(ds: Datasets, cfg: training.TowerConfig, name: str) -> str:
+    """Fit a context model, save it and return its folder."""
+    path = new_output_path(ds.spark, name + "_model")
+    save_context_model(*fit_context_model(ds, cfg), path)
+    return path
+
+
 def _fit_context_job(spark: SparkSession, data_dir: str, cfg: training.TowerConfig, name: str) -> DataFrame:
     ds = Datasets(spark, data_dir)
-    fitted, vocab, rows = fit_context_model(ds, cfg)
-    training.save_towers(fitted, vocab, CONTEXT_FEATURES, new_output_path(spark, name + "_model"))
-    recs = context_recommendations(fitted, vocab, rows, ds.context_queries(), 10)
+    model = load_context_model(spark, train_context_model(ds, cfg, name))
+    recs = context_recommendations(*model, ds.context_queries(), 10)
     return publish_table(recs.select("user_id", "dow", "hod", "rank", "item_id", "score"), name + "_recommendations")
 
 
@@ -296,21 +312,30 @@ def reload_model_predictions(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 # --- Context requests and context evaluation ----------------------------------------------
 
-def score_context_requests(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Answer context-model requests with the fitted full-context towers: items and scores per instance."""
+def answer_context_requests(requests: DataFrame, model_dir: str, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    """``(answers, rejected)`` for context-model requests, from the model saved in ``model_dir``."""
     from basketflow.operators import serving
 
-    t = Tables(spark, data_dir)
-    good, _rejected = serving.parse_bodies(serving.distinct_requests(t.predict_requests, "context"),
-                                           serving.CONTEXT_BODY_SCHEMA)
+    good, rejected = serving.parse_bodies(serving.distinct_requests(requests, "context"), serving.CONTEXT_BODY_SCHEMA)
     inst = good.select("request_id", F.posexplode("instances").alias("instance", "x")).select(
         "request_id", F.col("instance").cast("int"), F.col("x.user_id").alias("user_id"),
         F.col("x.dow").alias("dow"), F.col("x.hod").alias("hod"))
-    ds = Datasets(spark, data_dir)
-    fitted, vocab, rows = fit_context_model(ds, FULL_CONTEXT_MODEL)
     keys = ["request_id", "instance", "user_id", "dow", "hod"]
-    recs = context_recommendations(fitted, vocab, rows, inst, k, key_cols=keys)
-    return serving.lists_per_key(recs, keys)
+    recs = context_recommendations(*load_context_model(requests.sparkSession, model_dir), inst, k, key_cols=keys)
+    return serving.lists_per_key(recs, keys), rejected
+
+
+def score_context_requests(spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None) -> DataFrame:
+    """Answer context-model requests: items and scores per instance; malformed bodies are written aside.
+
+    ``model_dir`` names a saved context model; without it, one is trained and saved first.
+    """
+    model_dir = model_dir or train_context_model(Datasets(spark, data_dir), FULL_CONTEXT_MODEL, "full_context")
+    answers, rejected = answer_context_requests(Tables(spark, data_dir).predict_requests, model_dir, k)
+    root = new_output_path(spark, "context_request_answers")
+    rejected.write.mode("errorifexists").parquet(f"{root}/rejected")
+    answers.write.mode("errorifexists").parquet(f"{root}/answers")
+    return spark.read.parquet(f"{root}/answers")
 
 
 def fit_pair_matcher(spark: SparkSession, data_dir: str, seed: int = 42, pooling: str = "sum") -> DataFrame:

@@ -72,6 +72,8 @@ def test_item_codes(spark):
 def test_odd_tables_run(spark, odd_dir):
     """Nulls, repeated rows and repeated keys do not break the dataset jobs."""
     ds = jobs.Datasets(spark, odd_dir)
-    ds.orders().count()
-    ds.attributes().count()
-    assert ds.train().join(ds.holdout(), ["user_id", "item_id"], "left_anti").count() >= 0
+    orders, attributes, train = ds.orders(), ds.attributes(), ds.train()
+    assert orders.count() == orders.select("order_id").distinct().count()
+    assert attributes.count() == attributes.select("gtin").distinct().count()
+    assert train.count() == train.distinct().count()
+    assert train.join(ds.eligible(), "user_id", "left_anti").isEmpty()

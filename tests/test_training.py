@@ -134,18 +134,57 @@ def test_planted_fit_beats_popularity(spark):
     assert model["hit"] > popular["hit"]
 
 
-def test_sharded_training_runs_with_several_shards(spark):
-    """Parameter mixing over several shards gives finite, falling losses."""
-    rows = [(u, u % 7 + 1, ) for u in range(300)]
-    ex = spark.createDataFrame([(u, i) for u, i in rows], "u bigint, i bigint")
-    cfg = training.TowerConfig(kind="ids", dim=4, batch_size=32, epochs=3, shard_rows=100,
-                               optimizer=Optimizer("adagrad", 0.3))
-    fitted = training.fit_towers(ex, {"user": 300, "item": 7}, cfg)
+@pytest.mark.parametrize(("kind", "optimizer"), [("ids", "sgd"), ("full_context", "adagrad")])
+def test_sharded_training_runs_with_several_shards(spark, monkeypatch, kind, optimizer):
+    """Parameter mixing over several shards gives finite, falling losses, with a heavy user and joined item rows."""
+    monkeypatch.setattr(training, "BROADCAST_ITEM_BYTES", 0)
+    rows = [(u, u % 7 + 1, u % 7, u % 24, u % 2, u % 3) for u in [*range(300), *[5] * 200]]
+    ex = spark.createDataFrame(rows, "u bigint, i bigint, dow int, hod int, cat bigint, brand bigint")
+    cfg = training.TowerConfig(kind=kind, dim=4, batch_size=32, epochs=3, shards=3,
+                               optimizer=Optimizer(optimizer, 0.3))
+    fitted = training.fit_towers(ex, {"user": 300, "item": 7}, cfg, n_categories=2, n_brands=3)
     losses = [loss for _, loss in fitted.history]
     assert all(np.isfinite(losses)) and losses[-1] < losses[0]
     assert fitted.params.count() == 301 + 8
 
 
+def test_heavy_users_are_split_and_others_stay_whole(spark):
+    ex = spark.createDataFrame([(u, r) for r, u in enumerate([*range(1, 101), *[0] * 400])], "u bigint, _rid bigint")
+    parts = {r["u"]: r["n"] for r in training._with_part(ex, 200).groupBy("u").agg(F.countDistinct("_part").alias("n")).collect()}
+    assert parts.pop(0) == 16 and set(parts.values()) == {1}
+
+
+def test_saved_context_model_answers_requests(spark, scratch):
+    """Scores before saving and after reloading agree; malformed requests are set aside."""
+    import os
+    import uuid
+
+    from basketflow.plans import training as jobs
+
+    # Made-up purchases and requests for the test.
+    rows = spark.createDataFrame([(u, u % 7 + 1, u % 24, f"i{(u + j) % 9}", j % 3, (u + j) % 4 - 1) for u in range(30) for j in range(4)],
+                                 "user_id bigint, dow int, hod int, item_id string, category_id bigint, brand_id bigint")
+    vocab = jobs.features.build_vocabulary(rows, numeric=["user_id", "category_id", "brand_id"], text=["item_id"])
+    size = {f: jobs.vocab_size(vocab, f) for f in ("user_id", "item_id", "category_id", "brand_id")}
+    cfg = training.TowerConfig(kind="full_context", dim=4, batch_size=16, epochs=1)
+    fitted = training.fit_towers(jobs.context_examples(rows, vocab), {"user": size["user_id"], "item": size["item_id"]}, cfg,
+                                 size["category_id"] + 1, size["brand_id"] + 1)
+    path = os.path.join(scratch, "context-" + uuid.uuid4().hex)
+    jobs.save_context_model(fitted, vocab, rows, path)
+    asked = spark.createDataFrame([(3, 2, 9), (999, 5, 20)], "user_id bigint, dow int, hod int")
+    before = {(r.user_id, r.item_id): r.score for r in
+              jobs.context_recommendations(fitted, vocab, jobs.context_items(vocab, rows), asked, 9).collect()}
+    requests = spark.createDataFrame(
+        [(1, "context", '{"instances": [{"user_id": 3, "dow": 2, "hod": 9}, {"user_id": 999, "dow": 5, "hod": 20}]}'),
+         (2, "context", '{"instances": [{"user'), (3, "ids", '{"instances": ["3"]}')],
+        "request_id bigint, model string, body string")
+    answers, rejected = jobs.answer_context_requests(requests, path, 9)
+    after = {(r.user_id, i): x for r in answers.collect() for i, x in zip(r["items"], r["scores"], strict=True)}
+    assert len(before) == 18 and before.keys() == after.keys()
+    assert all(abs(before[key] - after[key]) < 1e-6 for key in before)
+    assert [r.request_id for r in rejected.collect()] == [2]
+
+
 def test_saved_context_towers_reload(spark, scratch):
     """Saved dense weights and tower rows give the same query vectors after reloading."""
     import os
@@ -182,6 +221,19 @@ def test_trainer_rejects_mismatched_inputs(spark, scratch):
         check_same_columns(spark, root + "/a/*.csv", root + "/b/*.csv")
 
 
+def test_matcher_learns_from_several_shards(spark):
+    # Made-up token pairs: names match if they share their token.
+    rows = [([2 + k % 6], [2 + (k + (k // 6) % 2 * 3) % 6], 1 - (k // 6) % 2) for k in range(240)]
+    pairs = spark.createDataFrame(rows, "tokens_a array<int>, tokens_b array<int>, target int")
+    cfg = pair_matcher.MatcherConfig(dim=8, optimizer=Optimizer("adagrad", 0.2), batch_size=40, epochs=3, steps_per_epoch=30, shards=3)
+    weights, history = pair_matcher.fit_matcher(pairs, 8, cfg)
+    assert len(history) == 3 and history[-1][1] < history[0][1]
+    scored = pair_matcher.score_pairs(pairs, weights, ["target"], "sum").groupBy("target").agg(F.avg("logit").alias("m")).collect()
+    means = {r.target: r.m for r in scored}
+    assert means[1] > means[0]
+    assert pair_matcher.fit_matcher(pairs.limit(0), 8, cfg)[0]["E"].shape == (8, 8)
+
+
 def test_matcher_save_and_load(spark, scratch):
     import os
     import uuid
