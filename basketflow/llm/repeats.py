@@ -2,20 +2,20 @@
 
 A suffix array with its longest-previous-factor values tells for every position
 whether the text from there on has occurred before.  For a fixed least length only
-the order of the first ``length`` bytes of each suffix matters, so suffixes are
-grouped by a fingerprint of these bytes: a group is a run of equal suffix prefixes,
-its smallest member is the first occurrence and all others have an earlier match.
+the order of the first ``length`` bytes of each suffix matters.
 
-Only suffixes that can have a partner are grouped.  Every string of ``length`` bytes
-chooses an anchor, its k-gram with the smallest hash; equal strings choose equal
-anchors at equal places.  Neighbouring strings share anchors, about one per hundred
-bytes, and three steps settle them:
+Only suffixes that can have a partner are put in order.  Every string of ``length``
+bytes chooses an anchor, its k-gram with the smallest hash; equal strings choose equal
+anchors at equal places, so they meet when Spark groups by anchor.  Neighbouring
+strings share anchors, about one per hundred bytes, and three steps settle them:
 
 1. anchors that occur once: their strings are unique;
 2. anchors whose whole surroundings (all strings that chose them) occur again: all
    these strings are repeated, and one copy stands for the others below;
 3. anchors in differing surroundings, at the borders of repeated passages: their
-   strings are compared one by one.
+   suffixes are sorted, and previous factors of full length are the repeated strings.
+   An anchor with very many surroundings has its strings grouped by hash over the
+   whole cluster instead.
 """
 
 from __future__ import annotations
@@ -95,6 +95,39 @@ def string_hashes(data: bytes, first: int, last: int, length: int) -> np.ndarray
     return _hash(sums, at, at + length)
 
 
+def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Rank of every position by the ``length`` bytes from there on: suffix order, compared to that depth.
+
+    Ranks of short prefixes are joined to ranks of prefixes up to twice as long.
+    """
+    key, width = data.astype(np.uint64), 1
+    while 2 * width <= min(length, 8):
+        key = key[:-width] << np.uint64(8 * width) | key[width:]
+        width *= 2
+    rank = np.unique(key, return_inverse=True)[1]
+    while width < length:
+        step = min(width, length - width)
+        rank = np.unique(rank[:-step] * len(rank) + rank[step:], return_inverse=True)[1]
+        width += step
+    return rank
+
+
+def previous_factors(ranks: np.ndarray, keep_first: bool) -> np.ndarray:
+    """Which suffixes share their whole prefix with an earlier one or, unless ``keep_first``, with any other.
+
+    Equal ranks stand in order of position.  So the previous smaller position of a
+    suffix is its left neighbour, and its longest previous factor reaches the full
+    length if the two have equal ranks.
+    """
+    order = np.argsort(ranks, kind="stable")
+    same = ranks[order[1:]] == ranks[order[:-1]]
+    found = np.zeros(len(ranks), bool)
+    found[order[1:][same]] = True
+    if not keep_first:
+        found[order[:-1][same]] = True
+    return found
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows from batches sorted by ``key``, never parting rows of equal key."""
     held = None
@@ -145,10 +178,9 @@ def _compare_in_task(around: DataFrame, length: int, keep_first: bool) -> DataFr
             counts = np.array([len(d) - length + 1 for d in data])
             row = np.repeat(np.arange(len(data)), counts)
             starts = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            names = np.concatenate([string_hashes(d, 0, len(d) - length, length) for d in data])
-            names = _mix(names + table.column("anchor").to_numpy().view(np.uint64)[row])
-            _, earliest, which, many = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-            again = np.flatnonzero(earliest[which] != np.arange(len(names)) if keep_first else many[which] > 1)
+            # In the joined bytes every row is longer than its number of starts by length - 1.
+            ranks = prefix_ranks(np.frombuffer(b"".join(data), np.uint8), length)[np.arange(len(row)) + row * (length - 1)]
+            again = np.flatnonzero(previous_factors(ranks, keep_first))
             if len(again):
                 # strings of different rows are kept apart by a step of two
                 first, last = _runs(again + row[again])
