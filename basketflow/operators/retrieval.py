@@ -18,6 +18,7 @@ k-per-block candidates.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -244,24 +245,28 @@ def recommend_excluding(user_vectors: DataFrame, item_vectors: DataFrame, exclus
 
 
 def recommend_cold_start(users: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame, k: int = 10,
-                         popular: DataFrame | None = None) -> DataFrame:
+                         popular: DataFrame | None = None,
+                         search: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Lists for every user of ``users``: own vector, else the shared out-of-vocabulary list.
 
+    ``search`` answers ``user_id, vector`` rows with ``user_id, rank, item_id, score``; by
+    default it ranks all of ``item_vectors``.
+
     With ``popular`` (``rank, item_id``), users without a vector get that list
     instead (score null).  The shared list is k rows, computed once and
     broadcast to the users that need it.
     """
     ids = users.select("user_id").distinct()
     known = user_vectors.select("user_id", "vector").join(ids, "user_id", "left_semi")
-    own = exact_top_k(known, item_table(item_vectors), k, ["user_id"]).withColumn("source", F.lit("model"))
+    search = search or (lambda queries: exact_top_k(queries, item_table(item_vectors), k, ["user_id"]))
+    own = search(known).withColumn("source", F.lit("model"))
     unknown = ids.join(user_vectors.select("user_id"), "user_id", "left_anti")
     if popular is not None:
         shared = popular.where(F.col("rank") < k).select("rank", "item_id", F.lit(None).cast("double").alias("score"),
                                                          F.lit("popular").alias("source"))
     else:
         oov = user_vectors.where(F.col("user_id") == OOV_USER).select("user_id", "vector")
-        shared = (exact_top_k(oov, item_table(item_vectors), k, ["user_id"])
-                  .select("rank", "item_id", "score", F.lit("oov").alias("source")))
+        shared = search(oov).select("rank", "item_id", "score", F.lit("oov").alias("source"))
     slots = (unknown.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("rank"))
              .withColumn("rank", F.col("rank").cast("int")))
     fallback = slots.join(F.broadcast(shared), "rank")

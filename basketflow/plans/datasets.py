@@ -5,9 +5,12 @@ published rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from basketflow.operators import curation, splits
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketflow.operators import baskets, curation, splits
 from basketflow.session import publish_table
 from basketflow.sources.tables import Tables
 
@@ -26,6 +29,7 @@ class Datasets:
         self.scope = scope
         self.rule = rule
         self.as_of = as_of
+        self._purchases: DataFrame | None = None
 
     def orders(self) -> DataFrame:
         return curation.curate_orders(self.t.fact_orders, self.scope)
@@ -42,7 +46,11 @@ class Datasets:
         return curation.user_attributes(self.t.fact_orders, self.t.user_segments, self.scope, self.as_of)
 
     def purchases(self) -> DataFrame:
-        return splits.valid_purchases(self.t.fact_orders, self.t.dim_product, self.scope)
+        """Valid purchases, derived once and written, then read back by every split and evaluation."""
+        if self._purchases is None:
+            self._purchases = publish_table(
+                splits.valid_purchases(self.t.fact_orders, self.t.dim_product, self.scope), "valid_purchases")
+        return self._purchases
 
     def items(self) -> DataFrame:
         return splits.user_items(self.purchases())
@@ -130,6 +138,39 @@ def context_holdout_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Datasets(spark, data_dir).context_queries()
 
 
+def bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Replace the suggestion table: the items most typically bought in the same order as each item."""
+    return publish_table(baskets.bought_together(Datasets(spark, data_dir).lines(), k), "bought_together")
+
+
+def line_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, how many order lines reach the training data and what keeps out the others."""
+    ds = Datasets(spark, data_dir)
+    return baskets.line_losses(ds.lines(), ds.orders(), ds.eligible())
+
+
+def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all curated and model tables in one run; return each one's rows, users and items."""
+    ds = Datasets(spark, data_dir)
+    tables = {
+        "interactions": ds.orders(), "order_details": ds.lines(), "product_attributes": ds.attributes(),
+        "user_attributes": ds.user_attributes(), "train": ds.train(), "test": ds.holdout(), "products": ds.candidates(),
+        "users": splits.eligible_user_features(ds.user_attributes(), ds.eligible()),
+    }
+
+    def distinct(table: DataFrame, *names: str) -> Column:
+        found = [c for c in names if c in table.columns]
+        return F.count_distinct(found[0]) if found else F.lit(None).cast("bigint")
+
+    counts = []
+    for name, rows in tables.items():
+        table = publish_table(rows, name)
+        counts.append(table.agg(F.count("*").alias("rows"), distinct(table, "user_id").alias("users"),
+                                distinct(table, "gtin", "item_id").alias("items"))
+                      .select(F.lit(name).alias("table_name"), "rows", "users", "items"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def popular_items_table(ds: Datasets, k: int = 100) -> DataFrame:
     from basketflow.operators.baselines import popular_items
     return popular_items(ds.train(), k)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators import features
+from basketflow.operators.profiling import profile_columns
 from basketflow.plans.datasets import Datasets
-from basketflow.session import new_output_path
-from basketflow.sources.files import INTERACTIONS_SCHEMA, read_csv, write_csv_shards
+from basketflow.session import materialize, new_output_path, publish_table
+from basketflow.sources.files import INTERACTIONS_SCHEMA, read_csv, read_csv_inferred, write_csv_shards
 
 SHARD_COLUMNS = ["user_id", "dow", "hod", "item_id", "category_id", "brand_id"]
 SHARD_SCHEMA = "user_id bigint, dow int, hod int, item_id string, category_id bigint, brand_id bigint"
@@ -53,6 +54,24 @@ def export_training_shards(spark: SparkSession, data_dir: str, shard_rows: int =
     return export_training_shards_to(Datasets(spark, data_dir), new_output_path(spark, "context_shards"), shard_rows)
 
 
+def profile_csv(spark: SparkSession, path: str, text_columns: tuple[str, ...] = ("item_id",)) -> tuple[DataFrame, DataFrame]:
+    """(rows with inferred types, profile of the columns) of CSV files with a header."""
+    names = spark.read.option("header", True).csv(path).columns
+    raw = read_csv(spark, path, ", ".join(f"`{c}` string" for c in names))
+    profile = materialize(profile_columns(raw, text_columns))
+    text = [r.column_name for r in profile.where("type = 'text'").collect()]
+    return read_csv_inferred(spark, path, text), profile
+
+
+def profile_training_csv(spark: SparkSession, data_dir: str, text_columns: tuple[str, ...] = ("item_id",)) -> DataFrame:
+    """Export the training shards, read them without declared types, publish the rows and profile their columns."""
+    path = new_output_path(spark, "context_shards")
+    export_training_shards_to(Datasets(spark, data_dir), path)
+    rows, profile = profile_csv(spark, path, text_columns)
+    publish_table(rows, "typed_training_rows")
+    return profile
+
+
 def export_splits_to(ds: Datasets, root: str) -> DataFrame:
     """Write train and holdout as CSV folders under ``root`` and read both back labelled."""
     parts = []

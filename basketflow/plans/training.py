@@ -13,7 +13,7 @@ from basketflow.operators import evaluation, features, retrieval, training
 from basketflow.operators.optimizers import Optimizer
 from basketflow.plans.datasets import Datasets, popular_items_table
 from basketflow.plans.features import export_training_shards_to
-from basketflow.session import materialize, new_output_path, publish_table
+from basketflow.session import latest_version, materialize, new_output_path, publish_table
 from basketflow.sources.tables import Tables
 
 ID_FEATURES = {"user": "user_id", "item": "item_id"}
@@ -197,17 +197,20 @@ def retrieval_loss(spark: SparkSession, data_dir: str, batch_size: int = 1024) -
     return training.batch_losses(batches)
 
 
-def recommendations_from_towers(spark: SparkSession, data_dir: str, towers: DataFrame, k: int = 10) -> DataFrame:
-    """Top-k for every ``dim_user`` user from saved tower rows ``entity, id, vector``."""
-    t = Tables(spark, data_dir)
+def user_entries(towers: DataFrame) -> DataFrame:
+    """``user_id, vector`` of saved tower rows; the unknown entry has the out-of-vocabulary id."""
     users = towers.where(F.col("entity") == "user")
     known = users.where(F.col("id") != training.UNKNOWN_TOKEN).select(
         F.col("id").try_cast("bigint").alias("user_id"), "vector")
-    unk = users.where(F.col("id") == training.UNKNOWN_TOKEN).select(
-        F.lit(retrieval.OOV_USER).cast("bigint").alias("user_id"), "vector")
+    return known.unionByName(users.where(F.col("id") == training.UNKNOWN_TOKEN).select(
+        F.lit(retrieval.OOV_USER).cast("bigint").alias("user_id"), "vector"))
+
+
+def recommendations_from_towers(spark: SparkSession, data_dir: str, towers: DataFrame, k: int = 10) -> DataFrame:
+    """Top-k for every ``dim_user`` user from saved tower rows ``entity, id, vector``."""
     items = towers.where((F.col("entity") == "item") & (F.col("id") != training.UNKNOWN_TOKEN)).select(
         F.col("id").alias("gtin"), "vector")
-    recs = retrieval.recommend_cold_start(t.dim_user, known.unionByName(unk), items, k)
+    recs = retrieval.recommend_cold_start(Tables(spark, data_dir).dim_user, user_entries(towers), items, k)
     return recs.select("user_id", "rank", "item_id", "score")
 
 
@@ -310,6 +313,34 @@ def reload_model_predictions(spark: SparkSession, data_dir: str, k: int = 10) ->
     return recommendations_from_towers(spark, data_dir, load_towers(spark, model_dir), k)
 
 
+def recommend_from_saved_index(spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None,
+                               probes: int = 10, least_overlap: float = 0.9) -> DataFrame:
+    """Lists for every known customer from the exact and the approximate index that the trainer saved.
+
+    ``model_dir`` names a saved model, by default the newest; without any, one is trained
+    first.  ``probes`` cells are searched, and twice as many for as long as the
+    approximate lists hold less than ``least_overlap`` of the exact ones.
+    """
+    from basketflow.operators import ann
+
+    model_dir = (model_dir or latest_version(spark, "two_tower_model", "history")
+                 or _trained_model_dir(spark, data_dir)[0])
+    items, index = (spark.read.parquet(f"{model_dir}/{part}") for part in ("index_exact", "index_approx"))
+    vectors, users = user_entries(load_towers(spark, model_dir)), Tables(spark, data_dir).dim_user
+    catalogue = items.select(F.col("item_id").alias("gtin"), "vector")
+    exact = materialize(retrieval.recommend_cold_start(users, vectors, catalogue, k))
+    wanted = least_overlap * exact.count()
+    cells = (index.agg(F.max("cell")).first()[0] or 0) + 1
+    while True:
+        approx = materialize(retrieval.recommend_cold_start(
+            users, vectors, catalogue, k, search=lambda queries: ann.approx_top_k(queries, index, items, k, probes)))
+        if probes >= cells or approx.join(exact, ["user_id", "item_id"], "left_semi").count() >= wanted:
+            break
+        probes *= 2
+    lists = exact.withColumn("index_kind", F.lit("exact")).unionByName(approx.withColumn("index_kind", F.lit("approximate")))
+    return publish_table(lists.select("index_kind", "user_id", "rank", "item_id", "score"), "saved_index_recommendations")
+
+
 # --- Context requests and context evaluation ----------------------------------------------
 
 def answer_context_requests(requests: DataFrame, model_dir: str, k: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -338,6 +369,11 @@ def score_context_requests(spark: SparkSession, data_dir: str, k: int = 10, mode
     return spark.read.parquet(f"{root}/answers")
 
 
+def serve_saved_context_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Answer context-model requests from the newest saved model; one is trained only if none is saved."""
+    return score_context_requests(spark, data_dir, k, latest_version(spark, "full_context_model", "items"))
+
+
 def fit_pair_matcher(spark: SparkSession, data_dir: str, seed: int = 42, pooling: str = "sum") -> DataFrame:
     """Train the shared name encoder on training shards; logits for every validation pair."""
     from basketflow.operators import pair_matcher, text

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for.  Adaptive execution re-plans joins at
@@ -114,6 +115,17 @@ def read_published(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{max(versions)}")
 
 
+def latest_version(spark: SparkSession, name: str, last_part: str) -> str | None:
+    """Folder of the newest version of ``name`` that has ``last_part``, the part written last; None without one."""
+    base = f"{output_root(spark)}/{name}"
+    try:
+        files = spark.read.text(f"{base}/v=*/{last_part}").inputFiles()
+    except AnalysisException:  # no such path
+        return None
+    versions = {part for file in files for part in file.split("/") if part.startswith("v=")}
+    return f"{base}/{max(versions)}" if versions else None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
 

@@ -55,7 +55,8 @@ def read_csv_inferred(spark: SparkSession, path: str, string_cols: list[str], he
     Inference would turn zero-padded codes into numbers; the inferred schema
     is taken from a first pass and then overridden before the real read.
     """
-    inferred = spark.read.option("header", header).option("inferSchema", True).csv(path).schema
+    inferred = (spark.read.option("header", header).option("inferSchema", True).option("multiLine", True)
+                .options(**EXACT_TEXT).csv(path).schema)
     fields = [T.StructField(f.name, T.StringType() if f.name in string_cols else f.dataType, True)
               for f in inferred.fields]
     return read_csv(spark, path, T.StructType(fields), header=header)
