@@ -98,7 +98,7 @@ def string_hashes(data: bytes, first: int, last: int, length: int) -> np.ndarray
 def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """Rank of every position by the ``length`` bytes from there on: suffix order, compared to that depth.
 
-    Ranks of short prefixes are joined to ranks of prefixes up to twice as long.
+    Ranks of short prefixes are joined, two or three at a time, to ranks of longer ones.
     """
     key, width = data.astype(np.uint64), 1
     while 2 * width <= min(length, 8):
@@ -106,9 +106,12 @@ def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
         width *= 2
     rank = np.unique(key, return_inverse=True)[1]
     while width < length:
-        step = min(width, length - width)
-        rank = np.unique(rank[:-step] * len(rank) + rank[step:], return_inverse=True)[1]
-        width += step
+        many = len(rank)
+        wider = min(length, (3 if many < 1 << 21 else 2) * width)  # the joined number has to fit 63 bits
+        key = rank[:many - wider + width]
+        for at in sorted({min(width, wider - width), wider - width}):
+            key = key * many + rank[at:at + len(key)]
+        rank, width = np.unique(key, return_inverse=True)[1], wider
     return rank
 
 
@@ -173,7 +176,7 @@ def _surroundings(keyed: DataFrame, asked: DataFrame, length: int) -> DataFrame:
 def _compare_in_task(around: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Repeated strings of anchors with few different surroundings, which meet in one task."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "anchor", 2000):
+        for table in _whole_groups(batches, "anchor", 500):
             data = table.column("bytes").to_pylist()
             counts = np.array([len(d) - length + 1 for d in data])
             row = np.repeat(np.arange(len(data)), counts)
