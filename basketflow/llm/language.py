@@ -5,8 +5,9 @@ entry; learned transitions say how readily neighbouring words change language.
 Forward-backward gives each word's probabilities, and a document's language is the
 one with the greatest mean probability over all its words.
 
-Words stand between white space; a chain holds up to ``CHAIN`` words, and longer
-texts are consecutive chains, so no part of a text is left out.
+Words stand between white space; longer ones, as in scripts without spaces, are cut
+into consecutive parts that count as words of their own.  A chain holds up to
+``CHAIN`` words, and longer texts are consecutive chains, so no part of a text is left out.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from basketflow.session import ship_package
 CHAIN = 64
 BUCKETS = 1 << 17
 UNKNOWN = "und"
-_CHARS = 20                # trigrams come from this many characters of a word
+_CHARS = 20                # longer words are cut into parts of at most this many characters
 _GROUP_WORDS = 200_000     # words handled at once in a task
 _KEEP_WORDS = 1_000_000    # distinct words whose scores a worker remembers
 
@@ -38,8 +39,18 @@ def letters(token: str) -> str:
     return word[places[0]:places[-1] + 1] if places else ""
 
 
+def word_parts(token: str) -> list[str]:
+    """The token's :func:`letters` in parts of about equal length, at most ``_CHARS``; parts without a letter are left out."""
+    word = letters(token)
+    if len(word) <= _CHARS:
+        return [word] if word else []
+    count = -(-len(word) // _CHARS)
+    parts = [word[len(word) * i // count:len(word) * (i + 1) // count] for i in range(count)]
+    return [p for p in parts if any(map(str.isalpha, p))]
+
+
 def word_features(words: list[str]) -> np.ndarray:
-    """Hashed feature numbers of each word, one row per word; 0 stands for no feature."""
+    """Hashed feature numbers of each word of at most ``_CHARS`` characters, one row per word; 0 stands for no feature."""
     chars = np.array(words, dtype=f"U{_CHARS}").view("<u4").reshape(len(words), _CHARS).astype(np.uint64)
     ends = np.array([w[-3:].rjust(3, "\0") for w in words], dtype="U3")
     # numpy drops trailing NULs only, so the right-aligned endings keep their places
@@ -91,8 +102,9 @@ class LanguageModel:
 
     def __init__(self, labels: list[str], weights: np.ndarray, moves: np.ndarray):
         self.labels, self.weights, self.moves = labels, weights, moves
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = {}  # first row of ``scores`` of each token; 0 for tokens without a letter
         self.scores = np.zeros((1, len(labels)), np.float32)
+        self.parts = np.zeros(1, np.int64)  # rows of the token that starts at a row
 
     def __getstate__(self):
         return self.labels, self.weights, self.moves
@@ -100,40 +112,41 @@ class LanguageModel:
     def __setstate__(self, state):
         self.__init__(*state)
 
-    def rows(self, tokens: list[str]) -> np.ndarray:
-        """Row of ``self.scores`` for each token; 0 for tokens without a letter."""
-        if len(self.known) > _KEEP_WORDS:
-            self.known, self.scores = {}, self.scores[:1]
+    def rows(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``self.scores`` for the parts of all tokens in turn, and the number of parts of each token."""
+        if max(len(self.known), len(self.scores)) > _KEEP_WORDS:
+            self.known, self.scores, self.parts = {}, self.scores[:1], self.parts[:1]
         new = [t for t in set(tokens) if t not in self.known]
         if new:
-            words = [letters(t) for t in new]
-            have = [i for i, w in enumerate(words) if w]
-            self.known.update(dict.fromkeys(new, 0))
-            if have:
-                start = len(self.scores)
-                self.known.update({new[i]: start + k for k, i in enumerate(have)})
-                scores = [self.weights[word_features([words[i] for i in have[a:a + 20_000]])].sum(axis=1)
-                          for a in range(0, len(have), 20_000)]
-                self.scores = np.concatenate([self.scores, *scores])
-        return np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens))
+            cut = [word_parts(t) for t in new]
+            words = [p for parts in cut for p in parts]
+            counts = np.fromiter(map(len, cut), np.int64, len(cut))
+            starts = len(self.scores) + np.cumsum(counts) - counts
+            self.known.update(zip(new, np.where(counts > 0, starts, 0).tolist(), strict=True))
+            scores = [self.weights[word_features(words[a:a + 20_000])].sum(axis=1) for a in range(0, len(words), 20_000)]
+            self.scores = np.concatenate([self.scores, *scores])
+            self.parts = np.concatenate([self.parts, np.zeros(len(words), np.int64)])
+            self.parts[starts[counts > 0]] = counts[counts > 0]
+        first = np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens))
+        counts = self.parts[first]
+        return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()), counts
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float, int]]:
         """(language, mean probability, changes of language) of each text."""
         found, group, size = [], [], 0
         for text in texts:
             group.append((text or "").split())
-            size += len(group[-1])
+            size += max(len(group[-1]), len(text or "") // _CHARS)
             if size >= _GROUP_WORDS:
                 found += self._predict(group)
                 group, size = [], 0
         return found + self._predict(group)
 
     def _predict(self, docs: list[list[str]]) -> list[tuple[str, float, int]]:
-        rows = self.rows([t for d in docs for t in d]) if self.labels else np.zeros(0, np.int64)
-        if not rows.any():
+        rows, parts = self.rows([t for d in docs for t in d]) if self.labels else np.zeros((2, 0), np.int64)
+        if not len(rows):
             return [(UNKNOWN, 0.0, 0)] * len(docs)
-        doc = np.repeat(np.arange(len(docs)), [len(d) for d in docs])[rows > 0]
-        rows = rows[rows > 0]
+        doc = np.repeat(np.repeat(np.arange(len(docs)), [len(d) for d in docs]), parts)
         counts = np.bincount(doc, minlength=len(docs))
         inner = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
         starts = np.flatnonzero(inner % CHAIN == 0)
@@ -166,7 +179,7 @@ def fit_chains(texts: list[tuple[str, str]], rounds: int = 12, seed: int = 7) ->
     rng = np.random.default_rng(seed)
     chains = []
     for text, lang in sorted(texts):
-        words = [w for w in map(letters, text.split()) if w]
+        words = [w for token in text.split() for w in word_parts(token)]
         chains += [[(w, labels.index(lang)) for w in words[i:i + CHAIN]] for i in range(0, len(words), CHAIN)]
     order = rng.permutation(len(chains))
     cuts = rng.integers(1, CHAIN, len(chains))
@@ -214,7 +227,8 @@ def label_languages(documents: DataFrame, model: LanguageModel, text_col: str =
     """Add ``lang_pred, score, lang_changes``, predicted from the whole text alone.
 
     ``score`` is the mean probability of the predicted language over the words, and
-    ``lang_changes`` counts neighbouring words of different languages.  Null texts and
+    ``lang_changes`` counts neighbouring words of different languages; parts of long
+    words count as words.  Null texts and
     texts without a letter get ``und`` and 0.  Other columns pass through, but for
     those with one of the three names, which are replaced.
     """

@@ -187,6 +187,21 @@ def test_languages_of_held_out_and_mixed_text(spark, sf001, documents, empty):
     assert language.label_languages(empty, language.fit_language_model(empty)).count() == 0
 
 
+def test_every_part_of_text_without_spaces_counts():
+    # Made-up sentences.
+    english = "the house stands near the old river and nobody knows who built it there".split()
+    spanish = "la casa vieja queda cerca del puente donde nadie sabe quien vive ahora".split()
+    model = language.fit_chains([(" ".join(english), "en"), (" ".join(spanish), "es")] * 20)
+    for sign in ",-":
+        found = model.predict([sign.join(english[:5] + spanish * 20 + english[-3:]), sign.join(spanish[:5] + english * 20 + ["ahora"])])
+        assert [f[0] for f in found] == ["es", "en"] and all(f[2] >= 1 for f in found)
+    # Made-up texts of one long word each, with the same beginning and end.
+    start, end = "今天天气很好我们一起去公园散步然后回家吃饭", "谢谢你"
+    model = language.fit_chains([(start + inner * 20 + end, lang) for inner, lang in (("这是中文的句子", "zh"), ("これは日本語です", "ja"))] * 20)
+    assert [f[0] for f in model.predict([start + "中文的句子" * 30 + end, start + "日本語です" * 30 + end])] == ["zh", "ja"]
+    assert "".join(language.word_parts("A-b" * 33)) == "a-b" * 33 and language.word_parts("x" + "1" * 50 + "y")[1:-1] == []
+
+
 def test_personal_data_keeps_patterns_and_adds_forms(spark, sf001, documents, empty):
     model = personal_data.fit_span_model(spark.read.parquet(f"{sf001}/documents.parquet"))
     # Made-up personal data.
