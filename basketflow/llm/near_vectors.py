@@ -2,9 +2,10 @@
 
 Equal vectors are compared once.  The distinct vectors of a label are dealt to
 shards of bounded size; a task indexes one shard and answers the vectors of all the
-label's shards.  Before answering, the search is audited against brute force on a
-sample of queries and its beam widened until the audit passes.  Links found are
-checked in double precision.
+label's shards.  Before each block of queries is answered, whether from the shard
+itself or from others, the search is audited against brute force on a sample of the
+block and its beam widened until the audit passes; if the widest beam fails too, the
+shard's vectors are all compared.  Links found are checked in double precision.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from basketflow.llm.small_world import SmallWorld
 from basketflow.session import materialize, ship_package
 
 SHARD_ROWS = 20_000
-_AUDIT_QUERIES = 256
+_AUDIT_QUERIES = 256  # queries with links that an audit asks for
+_WIDEST_BEAM = 192    # wider searches take longer than comparing all vectors of a shard
+_BLOCK = 256          # queries compared with all vectors of a shard at once
 _SLACK = 1e-4  # single-precision searches look this much further down
 _OUT = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("peers", pa.list_(pa.int64()))])
 
@@ -31,24 +34,40 @@ class Shard:
     """Index over one shard, with the links among its own vectors joined into groups as they are found."""
 
     def __init__(self, nodes: np.ndarray, copies: np.ndarray, vectors: np.ndarray, least: float, recall: float):
-        self.nodes, self.copies, self.least = nodes, copies, least
+        self.nodes, self.copies, self.least, self.recall = nodes, copies, least, recall
         self.exact = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         self.unit = self.exact.astype(np.float32)
         self.graph, self.parent = SmallWorld(self.unit), np.arange(len(nodes))
-        self.beam = self._audited_beam(recall)
-
-    def _audited_beam(self, recall: float) -> int:
-        """Smallest beam whose answers to the audit queries hold the asked share of the true links."""
-        asked = np.linspace(0, len(self.unit) - 1, min(len(self.unit), _AUDIT_QUERIES)).astype(int)
-        true = (self.unit[asked] @ self.unit.T >= self.least).sum()
-        beam = 24
-        while beam < len(self.unit):
-            found = sum(map(len, self.graph.within(self.unit[asked], self.least, beam)))
-            if found >= recall * true:
+        self.beam = min(24, len(nodes))  # 0: compare all vectors
+
+    def compared(self, queries: np.ndarray, least: float) -> Iterator[np.ndarray]:
+        """Rows with a cosine of at least ``least`` for each query, by brute force."""
+        for a in range(0, len(queries), _BLOCK):
+            yield from map(np.flatnonzero, queries[a:a + _BLOCK] @ self.unit.T >= least)
+
+    def audit(self, queries: np.ndarray, own: np.ndarray) -> None:
+        """Widen the beam until the search finds the asked share of the links of these queries.
+
+        The share is the mean over a sample of queries that have links; a query's match with
+        itself, in row ``own``, is none.  Queries are drawn until enough of them have links.
+        """
+        if not self.beam:
+            return
+        order = np.random.default_rng(5).permutation(len(queries))
+        asked, links = [], []
+        for query, rows in zip(order, self.compared(queries[order], self.least), strict=True):
+            rows = rows[rows != own[query]]
+            if len(rows):
+                asked.append(query)
+                links.append(rows)
+            if len(asked) == _AUDIT_QUERIES:
                 break
-            beam *= 2
-            logging.getLogger(__name__).info("beam widened to %d", beam)
-        return min(beam, len(self.unit))
+        while asked and self.beam:
+            found = self.graph.within(queries[asked], self.least - _SLACK, self.beam)
+            if np.mean([np.isin(r, f).mean() for r, f in zip(links, found, strict=True)]) >= self.recall:
+                break
+            self.beam = 2 * self.beam if 2 * self.beam <= min(_WIDEST_BEAM, len(self.unit)) else 0
+            logging.getLogger(__name__).info("beam widened to %d", self.beam or len(self.unit))
 
     def roots(self, rows: np.ndarray) -> np.ndarray:
         """The distinct groups of some rows."""
@@ -61,8 +80,11 @@ class Shard:
     def answer(self, nodes: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         """Links of each query into this shard: their number, copies included, and one vector of each group met."""
         exact = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        found = self.graph.within(exact.astype(np.float32), self.least - _SLACK, self.beam)
+        unit = exact.astype(np.float32)
         own = dict(zip(self.nodes.tolist(), range(len(self.nodes)), strict=True))
+        self.audit(unit, np.array([own.get(n, -1) for n in nodes.tolist()]))
+        least = self.least - _SLACK
+        found = self.graph.within(unit, least, self.beam) if self.beam else self.compared(unit, least)
         links, peers = [], []
         for node, vector, rows in zip(nodes.tolist(), exact, found, strict=True):
             rows = rows[self.exact[rows] @ vector >= self.least]

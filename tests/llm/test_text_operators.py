@@ -252,6 +252,29 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("guests", [False, True])
+def test_links_out_of_the_graphs_reach_are_found(monkeypatch, guests):
+    rng = np.random.default_rng(8)
+    crowd = rng.normal(size=32) + 0.05 * rng.normal(size=(300, 32))
+    single = rng.normal(size=(60, 32))
+    near = single + 0.05 * rng.normal(size=(60, 32))
+    vectors = np.concatenate([crowd, single] if guests else [crowd, single, near])
+    search = near_vectors.SmallWorld.within
+
+    def only_crowd_and_itself(graph, queries, least, beam):
+        found = search(graph, queries, least, beam)
+        unit = graph.vectors[np.argsort(graph.order)]
+        return [f[(f < 300) | (unit[f] @ q > 0.99999)] for f, q in zip(found, queries, strict=True)]
+
+    monkeypatch.setattr(near_vectors.SmallWorld, "within", only_crowd_and_itself)
+    nodes = np.arange(len(vectors))
+    shard = near_vectors.Shard(nodes, np.ones(len(vectors), int), vectors, 0.93, 0.99)
+    own = shard.answer(nodes, vectors).column("links").to_pylist()
+    assert own == [299] * 300 + [0 if guests else 1] * (len(vectors) - 300)
+    if guests:
+        assert shard.answer(1000 + np.arange(60), near).column("links").to_pylist() == [1] * 60
+
+
 def test_pipeline_stages(spark, documents, empty):
     import corpus_pipeline
 
