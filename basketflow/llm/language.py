@@ -218,7 +218,7 @@ def fit_language_model(documents: DataFrame, per_language: int = 400, sample_cha
                        text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit on about ``per_language`` labelled texts of each language, ``sample_chars`` characters of each."""
     rows = documents.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = sample_per_label(rows, "lang", "id", per_language).where(F.col("text").isNotNull())
+    sample = sample_per_label(rows, "lang", ["id", "text"], per_language).where(F.col("text").isNotNull())
     return fit_chains([(r.text, r.lang) for r in
                        sample.select(F.substring("text", 1, sample_chars).alias("text"), "lang").collect()])
 

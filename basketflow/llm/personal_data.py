@@ -252,7 +252,7 @@ def fit_span_model(documents: DataFrame, sample: int = 2000, sample_chars: int =
                    text_col: str = "text") -> SpanModel:
     """Fit on about ``sample`` documents, ``sample_chars`` characters of each; the tables are never labelled by hand."""
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit("all").alias("label"))
-    texts = sample_per_label(rows, "label", "id", sample).select(F.substring("text", 1, sample_chars).alias("text"))
+    texts = sample_per_label(rows, "label", ["id", "text"], sample).select(F.substring("text", 1, sample_chars).alias("text"))
     return fit_spans([r.text for r in texts.where(F.col("text").rlike("[0-9@]")).collect()])
 
 

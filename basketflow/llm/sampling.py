@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 _STEPS = 1 << 30
 
 
-def sample_per_label(rows: DataFrame, label_col: str, key_col: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of every non-null label, chosen by a hash of ``key_col``.
+def sample_per_label(rows: DataFrame, label_col: str, key_cols: list[str], per_label: int) -> DataFrame:
+    """About ``per_label`` rows of every non-null label, chosen by a hash of ``key_cols``; equal rows count once.
 
-    The share kept of a label follows from its count, so rare labels keep all their
-    rows and the sample does not grow with the table.  Labels must be few.
+    The share kept of a label follows from its number of distinct rows, so rare labels
+    keep all of them and the sample does not grow with the table, even if ids are null
+    or repeated.  Labels must be few.
     """
-    counts = rows.where(F.col(label_col).isNotNull()).groupBy(label_col).count().collect()
-    place = F.pmod(F.xxhash64(F.col(key_col)), F.lit(_STEPS))
+    rows = rows.where(F.col(label_col).isNotNull()).withColumn("_key", F.xxhash64(*key_cols))
+    counts = rows.groupBy(label_col).agg(F.approx_count_distinct("_key", 0.01).alias("count")).collect()
+    place = F.pmod("_key", F.lit(_STEPS))
+    # The count may be a few hundredths too high, which must not cost a rare label any rows.
     return rows.where(reduce(lambda a, b: a | b, [
-        (F.col(label_col) == r[label_col]) & (place < min(_STEPS, _STEPS * per_label // r["count"])) for r in counts],
-        F.lit(False)))
+        (F.col(label_col) == r[label_col]) & (place < min(_STEPS, _STEPS * per_label * 21 // (20 * r["count"])))
+        for r in counts], F.lit(False))).dropDuplicates([label_col, "_key"]).drop("_key")

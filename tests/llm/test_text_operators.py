@@ -202,6 +202,22 @@ def test_every_part_of_text_without_spaces_counts():
     assert "".join(language.word_parts("A-b" * 33)) == "a-b" * 33 and language.word_parts("x" + "1" * 50 + "y")[1:-1] == []
 
 
+@pytest.mark.parametrize("doc_id", ["null", "7", "id"])
+def test_training_samples_are_bounded_for_any_ids(spark, monkeypatch, doc_id):
+    # Made-up documents: 4,000 different ones, 6,000 copies of one, and a language with only 30.
+    rows = spark.range(10_030).selectExpr(
+        f"cast({doc_id} as long) doc_id", "concat('call 517 555 ', if(id < 6000, 0, id)) text", "if(id < 10000, 'en', 'es') lang")
+    taken = []
+    monkeypatch.setattr(language, "fit_chains", taken.extend)
+    language.fit_language_model(rows, per_language=100)
+    langs = [lang for _, lang in taken]
+    assert 50 < langs.count("en") < 160 and langs.count("es") == 30
+    taken.clear()
+    monkeypatch.setattr(personal_data, "fit_spans", taken.extend)
+    personal_data.fit_span_model(rows, sample=100)
+    assert 50 < len(taken) < 160
+
+
 def test_personal_data_keeps_patterns_and_adds_forms(spark, sf001, documents, empty):
     model = personal_data.fit_span_model(spark.read.parquet(f"{sf001}/documents.parquet"))
     # Made-up personal data.
