@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import (language, near_vectors, packing, personal_data, piece_tokens, repeats, section_tokens, simhash,
-                            token_files)
+from basketflow.llm import (divergence, language, licences, near_vectors, packing, personal_data, piece_tokens, repeats,
+                            section_tokens, simhash, token_files)
 from basketflow.session import new_output_path
 
 
@@ -97,3 +97,29 @@ def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, component and keeper of every embedding among those of its label with a cosine of 0.93 or more."""
     return near_vectors.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least=0.93)
+
+
+#: Wordings that name a licence on their own.
+NAMING_PHRASES = ["under the mit license", "apache license version 2", "cc by nc"]
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes: places of the naming phrases, their labels, and all labels."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    found = licences.find_licences(documents, licences.licence_index(documents))
+    named = F.filter("licences", lambda p: p["template"].isin(NAMING_PHRASES))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    starts = F.transform("named", lambda p: p["start"].cast("long"))
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(F.col("named")).alias("base_labels"),
+        labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licences", lambda p: p["score"])), F.lit(0.0)).alias("score"))
+
+
+def source_word_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance to every other source, and the words that set it apart."""
+    return divergence.source_divergence(read_documents(spark, data_dir))
