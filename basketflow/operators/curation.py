@@ -91,14 +91,21 @@ def scoped_lines(fact: DataFrame, dim_product: DataFrame, scope: OrderScope = DE
     With ``drop_copies=False`` copied order rows repeat their lines, which is
     harmless for set-valued consumers (distinct pairs, distinct counts, min/max).
     """
-    order_columns = order_columns or {}
-    orders = current_orders(fact, scope.predicate(), drop_copies)
+    return coded_lines(current_orders(fact, scope.predicate(), drop_copies), dim_product, order_columns)
+
+
+def coded_lines(orders: DataFrame, dim_product: DataFrame, order_columns: dict[str, Column] | None = None,
+                details: Column | None = None) -> DataFrame:
+    """The lines of raw order rows with ``gtin`` and ``has_gtin``; ``orders`` may be a stream.
+
+    With ``details`` its lines are taken instead, and orders without any keep one row of nulls.
+    """
     exploded = orders.select(
         "order_id",
-        *[c.alias(n) for n, c in order_columns.items()],
+        *[c.alias(n) for n, c in (order_columns or {}).items()],
         F.col("restaurant.id").alias("partner_id"),
         F.col("restaurant.name").alias("partner_name"),
-        F.explode("details").alias("line"),
+        (F.explode("details") if details is None else F.explode_outer(details)).alias("line"),
     ).select(
         "*",
         F.col("line.integration_code").alias("integration_code"),

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators import baskets, curation, splits
-from basketflow.session import publish_table
-from basketflow.sources.tables import Tables
+from basketflow.session import new_output_path, publish_table
+from basketflow.sources.tables import Tables, table_path
+from basketflow.streaming import purchases as purchase_stream
+from basketflow.streaming.requests import as_glob
 
 
 class Datasets:
@@ -171,6 +173,19 @@ def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def live_purchase_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the purchase history up to date with the order stream and publish it.
+
+    ``folder`` holds the stream's progress and change log; a later run with the same folder reads only
+    new order files.  By default a fresh one is used.
+    """
+    t = Tables(spark, data_dir)
+    folder = folder or new_output_path(spark, "purchase_stream")
+    orders = purchase_stream.order_stream(spark, as_glob(table_path(data_dir, "fact_orders")), t.fact_orders.schema)
+    purchase_stream.start_history(orders, t.dim_product, folder).awaitTermination()
+    return publish_table(purchase_stream.purchase_history(spark, folder), "purchase_history")
+
+
 def popular_items_table(ds: Datasets, k: int = 100) -> DataFrame:
     from basketflow.operators.baselines import popular_items
     return popular_items(ds.train(), k)

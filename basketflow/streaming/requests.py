@@ -1,15 +1,13 @@
 """Answer prediction requests as they arrive, exactly once per request id.
 
 The request log is read as a file stream.  Retries and copies share a
-``request_id``: within a micro-batch they collapse to one row, and across batches
-the ids written so far are looked up, so no request is too late to be answered.
+``request_id``: keyed state remembers every id seen so far, so only the first to arrive
+is answered, no request is too late, and a micro-batch costs as much as its own requests.
 
-Each micro-batch drops the request ids already present in the answer and reject folders
-(both are partitioned by a bucket of the request id, so only the batch's
-buckets are read), is scored with the batch operator and appended with its
-batch id, so the write is idempotent by ``request_id``.  Spark commits a batch's files
+Each micro-batch is scored with the batch operator and appended with its
+batch id.  Spark commits a batch's files
 atomically and replays an uncommitted batch after a restart from the
-checkpoint; :func:`read_answers` also keeps one row per ``(request_id,
+checkpoint; :func:`read_answers` keeps one row per ``(request_id,
 instance)``, preferring the earliest batch, so a replay can never show twice.
 """
 
@@ -44,47 +42,19 @@ def start_answering(stream: DataFrame, user_vectors: DataFrame, item_vectors: Da
     Requests are answered however late they arrive.
     """
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["request_id"]).persist()  # read for the buckets, the answers and the rejects
+        batch = batch.persist()  # read for the answers and the rejects
         try:
-            buckets = [r[0] for r in batch.select(_bucket()).distinct().collect()]
-            fresh = batch
-            for path in (answers_path, rejected_path):
-                done = _written_ids(batch.sparkSession, path, buckets)
-                fresh = fresh if done is None else fresh.join(done, "request_id", "left_anti")
-            for rows, path in zip(serving.score_id_requests(fresh, user_vectors, item_vectors, k),
+            for rows, path in zip(serving.score_id_requests(batch, user_vectors, item_vectors, k),
                                   (answers_path, rejected_path), strict=True):
-                (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", _bucket())
-                 .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path))
+                rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
         finally:
             batch.unpersist()
 
-    writer = (stream.where(F.col("model") == "ids").writeStream.foreachBatch(answer_batch)
+    writer = (stream.where(F.col("model") == "ids").dropDuplicates(["request_id"]).writeStream.foreachBatch(answer_batch)
               .option("checkpointLocation", checkpoint_path))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-ANSWER_BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    """The answer folder's partition of a request id."""
-    return F.pmod(F.col("request_id"), F.lit(ANSWER_BUCKETS)).cast("int").alias("bucket")
-
-
-def _written_ids(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    """Request ids already written in the given buckets (None before the first batch has written).
-
-    Answers and rejects are partitioned by bucket, so only those folders are read.
-    """
-    from pyspark.errors import AnalysisException
-
-    try:
-        done = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return done.where(F.col("bucket").isin(*buckets)).select("request_id").distinct()
-
-
 def read_answers(spark: SparkSession, answers_path: str) -> DataFrame:
     """The answer table: one row per ``(request_id, instance)``, from the earliest batch that answered it."""
     raw = spark.read.parquet(answers_path)
