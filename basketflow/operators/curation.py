@@ -192,7 +192,7 @@ def user_attributes(fact: DataFrame, segments: DataFrame, scope: OrderScope = DE
     platform = most_frequent(mode_orders, "user_id", "platform")
     as_of_date = F.lit(_dt.date.fromisoformat(as_of))
     snaps = (segments.where(utc_date(F.col("date")) == as_of_date)
-             .dropDuplicates(["user_id", "date"])
+             .select("user_id", "date", "segment", "last_order_date", "days_from_first_order").distinct()
              .select("user_id", "segment", "last_order_date", "days_from_first_order"))
     return (users.join(city, "user_id", "left").join(platform, "user_id", "left")
             .join(snaps, "user_id", "left")

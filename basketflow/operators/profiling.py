@@ -29,6 +29,8 @@ def profile_columns(rows: DataFrame, text_columns: tuple[str, ...] = ()) -> Data
         F.count("value").alias("distinct_values"),
         F.bool_and(value.rlike(WHOLE_NUMBER)).alias("whole"), F.bool_and(value.rlike(NUMBER)).alias("numeric"),
         F.min("value").alias("first"), F.max("value").alias("last"), F.min(number).alias("least"), F.max(number).alias("most"))
+    names = rows.sparkSession.createDataFrame([(c,) for c in rows.columns], "column_name string")
+    found = names.join(found, "column_name", "left").fillna(0, ["rows", "missing", "distinct_values"])
     kind = (F.when(F.col("column_name").isin(*text_columns), "text").when(F.col("whole"), "integer")
             .when(F.col("numeric"), "decimal").otherwise("text"))
     return found.withColumn("type", kind).select(

@@ -144,16 +144,14 @@ def histogram(df: DataFrame, value: Column, edges: list[float], count_name: str)
         upper = (value < edges[i + 1]) if i < n_bins - 1 else (value <= edges[i + 1])
         cond = (value >= edges[i]) & upper
         bin_expr = F.when(cond, F.lit(i)) if bin_expr is None else F.when(cond, F.lit(i)).otherwise(bin_expr)
-    counts = df.select(bin_expr.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("_n"))
-    # At most one row per bin by now; values outside all bins count in the total only.
-    counts = counts.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
-    total = F.max("_total").over(Window.partitionBy())
     bins = df.sparkSession.createDataFrame([(i, float(edges[i]), float(edges[i + 1])) for i in range(n_bins)],
                                            "bin int, lower double, upper double")
-    n = F.coalesce(F.col("_n"), F.lit(0))
-    return (bins.join(counts, "bin", "left")
-            .select("bin", "lower", "upper", n.cast("bigint").alias(count_name),
-                    (n / total).cast("double").alias("share"))
+    counts = (df.select(bin_expr.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("_n"))
+              .unionByName(bins.select("bin", F.lit(0).cast("bigint").alias("_n"))).groupBy("bin").agg(F.sum("_n").alias("_n")))
+    # At most one row per bin by now; values outside all bins count in the total only.
+    counts = counts.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
+    return (bins.join(counts, "bin")
+            .select("bin", "lower", "upper", F.col("_n").alias(count_name), F.try_divide("_n", "_total").alias("share"))
             .orderBy("bin"))
 
 

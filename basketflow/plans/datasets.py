@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators import baskets, curation, splits
-from basketflow.session import new_output_path, publish_table
+from basketflow.session import new_output_path, publish_table, stored_once
 from basketflow.sources.tables import Tables, table_path
 from basketflow.streaming import purchases as purchase_stream
 from basketflow.streaming.requests import as_glob
@@ -48,10 +48,11 @@ class Datasets:
         return curation.user_attributes(self.t.fact_orders, self.t.user_segments, self.scope, self.as_of)
 
     def purchases(self) -> DataFrame:
-        """Valid purchases, derived once and written, then read back by every split and evaluation."""
+        """Valid purchases, written once for each state of the order table and read back by every job since."""
         if self._purchases is None:
-            self._purchases = publish_table(
-                splits.valid_purchases(self.t.fact_orders, self.t.dim_product, self.scope), "valid_purchases")
+            self._purchases = stored_once(
+                self.spark, "valid_purchases", [table_path(self.t.data_dir, n) for n in ("fact_orders", "dim_product")],
+                repr(self.scope), lambda: splits.valid_purchases(self.t.fact_orders, self.t.dim_product, self.scope))
         return self._purchases
 
     def items(self) -> DataFrame:

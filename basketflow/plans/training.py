@@ -13,7 +13,7 @@ from basketflow.operators import evaluation, features, retrieval, training
 from basketflow.operators.optimizers import Optimizer
 from basketflow.plans.datasets import Datasets, popular_items_table
 from basketflow.plans.features import export_training_shards_to
-from basketflow.session import latest_version, materialize, new_output_path, publish_table
+from basketflow.session import latest_version, materialize, name_for, new_output_path, publish_table
 from basketflow.sources.tables import Tables
 
 ID_FEATURES = {"user": "user_id", "item": "item_id"}
@@ -153,7 +153,7 @@ def _query_vectors(fitted, q: DataFrame, key_cols: list[str]) -> DataFrame:
 
 def train_context_model(ds: Datasets, cfg: training.TowerConfig, name: str) -> str:
     """Fit a context model, save it and return its folder."""
-    path = new_output_path(ds.spark, name + "_model")
+    path = new_output_path(ds.spark, name_for(name + "_model", ds.t.data_dir))
     save_context_model(*fit_context_model(ds, cfg), path)
     return path
 
@@ -291,7 +291,7 @@ def _trained_model_dir(spark: SparkSession, data_dir: str, cfg: training.TowerCo
     ds = Datasets(spark, data_dir)
     csv_root = new_output_path(spark, "split_csv")
     export_splits_to(ds, csv_root)
-    model_dir = new_output_path(spark, "two_tower_model")
+    model_dir = new_output_path(spark, name_for("two_tower_model", data_dir))
     history = train_from_csv(spark, f"{csv_root}/train/*.csv", f"{csv_root}/holdout/*.csv", model_dir, cfg)
     return model_dir, history
 
@@ -307,9 +307,14 @@ def load_towers(spark: SparkSession, model_dir: str) -> DataFrame:
     return spark.read.parquet(f"{model_dir}/towers")
 
 
+def saved_model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the newest model trained on ``data_dir``; one is trained first if there is none."""
+    return latest_version(spark, name_for("two_tower_model", data_dir), "history") or _trained_model_dir(spark, data_dir)[0]
+
+
 def reload_model_predictions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Train and save a model, reload its towers, and rank items for every known customer."""
-    model_dir, _ = _trained_model_dir(spark, data_dir)
+    """Rank items for every known customer with the towers saved last; a model is trained only if none is saved."""
+    model_dir = saved_model_dir(spark, data_dir)
     return recommendations_from_towers(spark, data_dir, load_towers(spark, model_dir), k)
 
 
@@ -317,14 +322,13 @@ def recommend_from_saved_index(spark: SparkSession, data_dir: str, k: int = 10,
                                probes: int = 10, least_overlap: float = 0.9) -> DataFrame:
     """Lists for every known customer from the exact and the approximate index that the trainer saved.
 
-    ``model_dir`` names a saved model, by default the newest; without any, one is trained
+    ``model_dir`` names a saved model, by default the newest of ``data_dir``; without any, one is trained
     first.  ``probes`` cells are searched, and twice as many for as long as the
     approximate lists hold less than ``least_overlap`` of the exact ones.
     """
     from basketflow.operators import ann
 
-    model_dir = (model_dir or latest_version(spark, "two_tower_model", "history")
-                 or _trained_model_dir(spark, data_dir)[0])
+    model_dir = model_dir or saved_model_dir(spark, data_dir)
     items, index = (spark.read.parquet(f"{model_dir}/{part}") for part in ("index_exact", "index_approx"))
     vectors, users = user_entries(load_towers(spark, model_dir)), Tables(spark, data_dir).dim_user
     catalogue = items.select(F.col("item_id").alias("gtin"), "vector")
@@ -370,8 +374,8 @@ def score_context_requests(spark: SparkSession, data_dir: str, k: int = 10, mode
 
 
 def serve_saved_context_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Answer context-model requests from the newest saved model; one is trained only if none is saved."""
-    return score_context_requests(spark, data_dir, k, latest_version(spark, "full_context_model", "items"))
+    """Answer context-model requests from the newest model saved for this folder; one is trained only if none is saved."""
+    return score_context_requests(spark, data_dir, k, latest_version(spark, name_for("full_context_model", data_dir), "items"))
 
 
 def fit_pair_matcher(spark: SparkSession, data_dir: str, seed: int = 42, pooling: str = "sum") -> DataFrame:

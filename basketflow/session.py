@@ -9,10 +9,14 @@ come from the session, so on a cluster they point at shared storage.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings this library is tuned for.  Adaptive execution re-plans joins at
 # run time (broadcast when a side measures small, sort-merge otherwise) and
@@ -92,6 +96,11 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/v={run_stamp()}"
 
 
+def name_for(name: str, source: str) -> str:
+    """``name`` for what was made from the folder ``source``, so that results of other folders stay apart."""
+    return f"{name}/of={hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def publish_table(df: DataFrame, name: str, path: str | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Create or replace the table ``name`` with the rows of ``df``.
@@ -129,6 +138,25 @@ def latest_version(spark: SparkSession, name: str, last_part: str) -> str | None
     return f"{base}/{max(versions)}" if versions else None
 
 
+def stored_once(spark: SparkSession, name: str, sources: list[str], settings: str,
+                build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``build``, written once for each state of the Parquet ``sources`` and read back from then on.
+
+    A state is the set of files with their sizes and times, so that new or changed files lead to a new
+    version, and a run on unchanged sources writes nothing.  ``settings`` names what else the rows depend on.
+    """
+    file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = reduce(DataFrame.unionByName, [spark.read.parquet(s).select(*file) for s in sources]).distinct()
+    state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    base = name_for(name, repr((*state, settings)))
+    path = latest_version(spark, base, "complete")
+    if path is None:
+        path = new_output_path(spark, base)
+        build().write.mode("errorifexists").parquet(f"{path}/rows")
+        spark.range(1).selectExpr("string(id)").write.mode("errorifexists").text(f"{path}/complete")
+    return spark.read.parquet(f"{path}/rows")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
 

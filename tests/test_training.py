@@ -175,9 +175,10 @@ def test_saved_context_model_answers_requests(spark, scratch):
     before = {(r.user_id, r.item_id): r.score for r in
               jobs.context_recommendations(fitted, vocab, jobs.context_items(vocab, rows), asked, 9).collect()}
     requests = spark.createDataFrame(
-        [(1, "context", '{"instances": [{"user_id": 3, "dow": 2, "hod": 9}, {"user_id": 999, "dow": 5, "hod": 20}]}'),
-         (2, "context", '{"instances": [{"user'), (3, "ids", '{"instances": ["3"]}')],
-        "request_id bigint, model string, body string")
+        [(1, "context", 5, '{"instances": [{"user_id": 3, "dow": 2, "hod": 9}, {"user_id": 999, "dow": 5, "hod": 20}]}'),
+         (1, "context", 9, '{"instances": [{"user_id": 4, "dow": 2, "hod": 9}]}'),  # the earliest copy counts
+         (2, "context", 5, '{"instances": [{"user'), (3, "ids", 5, '{"instances": ["3"]}')],
+        "request_id bigint, model string, received_at bigint, body string")
     answers, rejected = jobs.answer_context_requests(requests, path, 9)
     after = {(r.user_id, i): x for r in answers.collect() for i, x in zip(r["items"], r["scores"], strict=True)}
     assert len(before) == 18 and before.keys() == after.keys()
