@@ -181,6 +181,22 @@ def score_pairs(pairs: DataFrame, params: dict, key_cols: list[str], pooling: st
     return spread(pairs.select(*key_cols, "tokens_a", "tokens_b")).mapInPandas(score, schema)
 
 
+def encode_names(names: DataFrame, params: dict, key_cols: list[str], pooling: str = "sum") -> DataFrame:
+    """``key_cols, vector`` for rows with ``tokens``; the inner product of two vectors plus the bias is their logit."""
+    spark = names.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(params)
+
+    def run(batches):
+        for pdf in batches:
+            out = pdf[key_cols].copy()
+            out["vector"] = list(encode(shared.value, pdf["tokens"].tolist(), pooling)[0])
+            yield out
+
+    return names.select(*key_cols, "tokens").mapInPandas(
+        run, names.select(*key_cols).schema.add("vector", T.ArrayType(T.DoubleType())))
+
+
 def save_matcher(weights: dict, vocab: DataFrame, path: str) -> None:
     """Write the encoder weights and its vocabulary under ``path``."""
     spark = vocab.sparkSession

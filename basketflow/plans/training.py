@@ -376,29 +376,3 @@ def score_context_requests(spark: SparkSession, data_dir: str, k: int = 10, mode
 def serve_saved_context_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Answer context-model requests from the newest model saved for this folder; one is trained only if none is saved."""
     return score_context_requests(spark, data_dir, k, latest_version(spark, name_for("full_context_model", data_dir), "items"))
-
-
-def fit_pair_matcher(spark: SparkSession, data_dir: str, seed: int = 42, pooling: str = "sum") -> DataFrame:
-    """Train the shared name encoder on training shards; logits for every validation pair."""
-    from basketflow.operators import pair_matcher, text
-    from basketflow.plans import pairs as pair_jobs
-    from basketflow.sources.files import read_pairs_csv
-
-    shards = pair_jobs.write_pair_shards(spark, data_dir, seed)
-    pairs = read_pairs_csv(spark, shards)
-    split = features.shard_split(pairs, ["item_a", "item_b", "target", "product_name_a", "product_name_b"],
-                                 pair_jobs.PAIR_SHARD_ROWS, 0.9, seed)
-    vocab = pair_jobs.vocabulary_from_corpus(spark, data_dir)
-    n_tokens = vocab.agg(F.max("idx")).first()[0] + 1
-    names = split.select(F.monotonically_increasing_id().alias("_pid"), "*")
-    names = materialize(names)
-    enc_a = text.encode_texts(names.select("_pid", F.col("product_name_a").alias("text")), vocab, key="_pid")
-    enc_b = text.encode_texts(names.select("_pid", F.col("product_name_b").alias("text")), vocab, key="_pid")
-    encoded = (names.join(enc_a.withColumnRenamed("tokens", "tokens_a"), "_pid")
-               .join(enc_b.withColumnRenamed("tokens", "tokens_b"), "_pid"))
-    cfg = pair_matcher.MatcherConfig(seed=seed, pooling=pooling)
-    weights, _history = pair_matcher.fit_matcher(encoded.where(F.col("split") == "train"), n_tokens, cfg)
-    pair_matcher.save_matcher(weights, vocab, new_output_path(spark, "pair_matcher"))
-    scored = pair_matcher.score_pairs(encoded.where(F.col("split") == "validation"), weights,
-                                      ["item_a", "item_b", "target"], pooling)
-    return scored.select("item_a", "item_b", F.col("target").cast("int"), "logit")
