@@ -32,6 +32,7 @@ class Datasets:
         self.rule = rule
         self.as_of = as_of
         self._purchases: DataFrame | None = None
+        self._attributes: DataFrame | None = None
 
     def orders(self) -> DataFrame:
         return curation.curate_orders(self.t.fact_orders, self.scope)
@@ -40,9 +41,14 @@ class Datasets:
         return curation.curate_order_lines(self.t.fact_orders, self.t.dim_product, self.scope)
 
     def attributes(self) -> DataFrame:
-        t = self.t
-        return curation.product_attributes(t.fact_orders, t.dim_product, t.catalogue_products, t.brands,
-                                           t.categories, t.brand_groups, self.scope, self.as_of)
+        """Product attributes, kept like the purchases."""
+        names = ("fact_orders", "dim_product", "catalogue_products", "brands", "categories", "brand_groups")
+        if self._attributes is None:
+            self._attributes = stored_once(
+                self.spark, "sold_product_attributes", [table_path(self.t.data_dir, n) for n in names],
+                repr((self.scope, self.as_of)),
+                lambda: curation.product_attributes(*[getattr(self.t, n) for n in names], self.scope, self.as_of))
+        return self._attributes
 
     def user_attributes(self) -> DataFrame:
         return curation.user_attributes(self.t.fact_orders, self.t.user_segments, self.scope, self.as_of)

@@ -6,12 +6,14 @@ its work grows with the data.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators import evaluation, features, retrieval, training
 from basketflow.operators.optimizers import Optimizer
-from basketflow.plans.datasets import Datasets, popular_items_table
+from basketflow.plans.datasets import Datasets
 from basketflow.plans.features import export_training_shards_to
 from basketflow.session import latest_version, materialize, name_for, new_output_path, publish_table
 from basketflow.sources.tables import Tables
@@ -24,7 +26,7 @@ QUERY_CONTEXT_MODEL = training.TowerConfig(kind="query_context", dim=32,
                                            optimizer=Optimizer("adam", 0.01, decay_rate=0.9, decay_steps=1000),
                                            batch_size=8192, epochs=50, patience=5)
 FULL_CONTEXT_MODEL = training.TowerConfig(kind="full_context", dim=32, optimizer=Optimizer("adagrad", 0.1),
-                                          batch_size=8192, epochs=2, patience=1)
+                                          batch_size=8192, epochs=2, patience=1, popularity=True, least_steps=16)
 
 
 def id_vocabulary(pairs: DataFrame) -> DataFrame:
@@ -57,35 +59,29 @@ def fit_id_model(pairs: DataFrame, cfg: training.TowerConfig = ID_MODEL, logp: s
     return training.fit_towers(examples, sizes, cfg), vocab
 
 
-def id_model_recommendations(fitted, vocab: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
-    """Top-k for ``users`` (``user_id``) from an id-only model; unknown users use the unknown row."""
-    rows = training.tower_rows(fitted, vocab, ID_FEATURES)
-    user_vecs = rows.where(F.col("entity") == "user")
-    items = rows.where((F.col("entity") == "item") & (F.col("id") != training.UNKNOWN_TOKEN)).select(
-        F.col("id").alias("item_id"), "vector")
-    known = users.select("user_id").distinct().join(
-        user_vecs.select(F.col("id").try_cast("bigint").alias("user_id"), "vector")
-        .where(F.col("user_id").isNotNull()), "user_id")
-    unk = user_vecs.where(F.col("id") == training.UNKNOWN_TOKEN).select(
-        F.lit(retrieval.OOV_USER).cast("bigint").alias("user_id"), "vector")
-    return retrieval.recommend_cold_start(users, known.unionByName(unk), items.withColumnRenamed("item_id", "gtin"), k)
-
-
 def _tower_table(fitted, vocab) -> DataFrame:
     return training.tower_rows(fitted, vocab, ID_FEATURES)
 
 
+def id_only_towers(ds: Datasets) -> DataFrame:
+    """Fit the id-only model on the training split and save its towers."""
+    return publish_table(_tower_table(*fit_id_model(ds.train())), "two_tower_towers")
+
+
+def bias_corrected_towers(ds: Datasets) -> DataFrame:
+    """Fit the id-only model with the popularity correction of in-batch negatives and save its towers."""
+    train = features.sampling_probability(materialize(ds.train()))
+    return publish_table(_tower_table(*fit_id_model(train, logp="candidate_sampling_probability")), "bias_corrected_towers")
+
+
 def fit_two_tower(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn id-only user and item embeddings from the training split; save the towers."""
-    fitted, vocab = fit_id_model(Datasets(spark, data_dir).train())
-    return publish_table(_tower_table(fitted, vocab), "two_tower_towers")
+    return id_only_towers(Datasets(spark, data_dir))
 
 
 def fit_bias_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id-only embeddings with the popularity correction of in-batch negatives; save the towers."""
-    train = features.sampling_probability(materialize(Datasets(spark, data_dir).train()))
-    fitted, vocab = fit_id_model(train, logp="candidate_sampling_probability")
-    return publish_table(_tower_table(fitted, vocab), "bias_corrected_towers")
+    return bias_corrected_towers(Datasets(spark, data_dir))
 
 
 # --- Context models ---------------------------------------------------------------------
@@ -158,21 +154,24 @@ def train_context_model(ds: Datasets, cfg: training.TowerConfig, name: str) -> s
     return path
 
 
-def _fit_context_job(spark: SparkSession, data_dir: str, cfg: training.TowerConfig, name: str) -> DataFrame:
-    ds = Datasets(spark, data_dir)
-    model = load_context_model(spark, train_context_model(ds, cfg, name))
+def context_lists(ds: Datasets, cfg: training.TowerConfig, name: str) -> DataFrame:
+    """Fit and save a context model, and publish its ten best items for every last-order query."""
+    model = load_context_model(ds.spark, train_context_model(ds, cfg, name))
     recs = context_recommendations(*model, ds.context_queries(), 10)
     return publish_table(recs.select("user_id", "dow", "hod", "rank", "item_id", "score"), name + "_recommendations")
 
 
-def fit_query_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday and hour in the query tower, item id alone; top-10 for each last-order query."""
-    return _fit_context_job(spark, data_dir, QUERY_CONTEXT_MODEL, "query_context")
+def fit_query_context(spark: SparkSession, data_dir: str, popularity: bool = False) -> DataFrame:
+    """Weekday and hour in the query tower, item id alone; top-10 for each last-order query.
+
+    With ``popularity`` frequent items are no longer punished for standing in many batches, and lists get much better.
+    """
+    return context_lists(Datasets(spark, data_dir), replace(QUERY_CONTEXT_MODEL, popularity=popularity), "query_context")
 
 
 def fit_full_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Context in the query tower, category and brand in the item tower; top-10 per last-order query."""
-    return _fit_context_job(spark, data_dir, FULL_CONTEXT_MODEL, "full_context")
+    return context_lists(Datasets(spark, data_dir), FULL_CONTEXT_MODEL, "full_context")
 
 
 def evaluate_context_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,18 +205,14 @@ def user_entries(towers: DataFrame) -> DataFrame:
         F.lit(retrieval.OOV_USER).cast("bigint").alias("user_id"), "vector"))
 
 
-def recommendations_from_towers(spark: SparkSession, data_dir: str, towers: DataFrame, k: int = 10) -> DataFrame:
-    """Top-k for every ``dim_user`` user from saved tower rows ``entity, id, vector``."""
+def lists_from_towers(users: DataFrame, towers: DataFrame, k: int = 10) -> DataFrame:
+    """Top-k for every ``user_id`` of ``users`` from saved tower rows ``entity, id, vector``."""
     items = towers.where((F.col("entity") == "item") & (F.col("id") != training.UNKNOWN_TOKEN)).select(
         F.col("id").alias("gtin"), "vector")
-    recs = retrieval.recommend_cold_start(Tables(spark, data_dir).dim_user, user_entries(towers), items, k)
+    recs = retrieval.recommend_cold_start(users, user_entries(towers), items, k)
     return recs.select("user_id", "rank", "item_id", "score")
 
 
-def popular_baseline_score(ds: Datasets, k: int = 10) -> DataFrame:
-    return evaluation.evaluate_global_list(ds.holdout(), popular_items_table(ds, 100), k)
-
-
 # --- Packaged trainer: CSV shards in, towers, indexes and history out --------------------
 
 TRAINER_MODEL = training.TowerConfig(kind="ids", dim=128, optimizer=Optimizer("adam", 0.001), batch_size=1024,
@@ -315,7 +310,7 @@ def saved_model_dir(spark: SparkSession, data_dir: str) -> str:
 def reload_model_predictions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank items for every known customer with the towers saved last; a model is trained only if none is saved."""
     model_dir = saved_model_dir(spark, data_dir)
-    return recommendations_from_towers(spark, data_dir, load_towers(spark, model_dir), k)
+    return lists_from_towers(Tables(spark, data_dir).dim_user, load_towers(spark, model_dir), k)
 
 
 def recommend_from_saved_index(spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None,
