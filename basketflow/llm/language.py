@@ -19,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.sampling import sample_per_label
+from basketflow.llm.sampling import sample_per_label, sample_pieces
 from basketflow.session import ship_package
 
 CHAIN = 64
 BUCKETS = 1 << 17
 UNKNOWN = "und"
 _CHARS = 20                # longer words are cut into parts of at most this many characters
-_GROUP_WORDS = 200_000     # words handled at once in a task
-_KEEP_WORDS = 1_000_000    # distinct words whose scores a worker remembers
+_GROUP_WORDS = 100_000     # words handled at once in a task
+_KEEP_BYTES = 48 << 20     # what a worker remembers of words and their scores, about
+_WORD_BYTES = 200          # what a word takes beside its own characters
 
 
 def letters(token: str) -> str:
@@ -102,6 +103,7 @@ class LanguageModel:
 
     def __init__(self, labels: list[str], weights: np.ndarray, moves: np.ndarray):
         self.labels, self.weights, self.moves = labels, weights, moves
+        self.size = 0  # bytes taken by the following, about
         self.known: dict[str, int] = {}  # first row of ``scores`` of each token; 0 for tokens without a letter
         self.scores = np.zeros((1, len(labels)), np.float32)
         self.parts = np.zeros(1, np.int64)  # rows of the token that starts at a row
@@ -114,11 +116,12 @@ class LanguageModel:
 
     def rows(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``self.scores`` for the parts of all tokens in turn, and the number of parts of each token."""
-        if max(len(self.known), len(self.scores)) > _KEEP_WORDS:
-            self.known, self.scores, self.parts = {}, self.scores[:1], self.parts[:1]
+        if self.size > _KEEP_BYTES:
+            self.size, self.known, self.scores, self.parts = 0, {}, self.scores[:1].copy(), self.parts[:1].copy()
         new = [t for t in set(tokens) if t not in self.known]
         if new:
             cut = [word_parts(t) for t in new]
+            self.size += sum(len(t) + _WORD_BYTES for t in new)
             words = [p for parts in cut for p in parts]
             counts = np.fromiter(map(len, cut), np.int64, len(cut))
             starts = len(self.scores) + np.cumsum(counts) - counts
@@ -216,11 +219,11 @@ def fit_chains(texts: list[tuple[str, str]], rounds: int = 12, seed: int = 7) ->
 
 def fit_language_model(documents: DataFrame, per_language: int = 400, sample_chars: int = 3000, id_col: str = "doc_id",
                        text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit on about ``per_language`` labelled texts of each language, ``sample_chars`` characters of each."""
+    """Fit on about ``per_language`` labelled texts of each language, ``sample_chars`` characters from all over each."""
     rows = documents.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sample = sample_per_label(rows, "lang", ["id", "text"], per_language).where(F.col("text").isNotNull())
     return fit_chains([(r.text, r.lang) for r in
-                       sample.select(F.substring("text", 1, sample_chars).alias("text"), "lang").collect()])
+                       sample.select(sample_pieces(F.col("text"), sample_chars).alias("text"), "lang").collect()])
 
 
 def label_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.sampling import sample_per_label
+from basketflow.llm.sampling import sample_per_label, sample_pieces
 from basketflow.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -250,9 +250,10 @@ def fit_spans(texts: list[str], rounds: int = 6, seed: int = 5) -> SpanModel:
 
 def fit_span_model(documents: DataFrame, sample: int = 2000, sample_chars: int = 4000, id_col: str = "doc_id",
                    text_col: str = "text") -> SpanModel:
-    """Fit on about ``sample`` documents, ``sample_chars`` characters of each; the tables are never labelled by hand."""
+    """Fit on about ``sample`` documents, ``sample_chars`` characters from all over each; the tables are never labelled by hand."""
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit("all").alias("label"))
-    texts = sample_per_label(rows, "label", ["id", "text"], sample).select(F.substring("text", 1, sample_chars).alias("text"))
+    texts = sample_per_label(rows, "label", ["id", "text"], sample).select(
+        sample_pieces(F.col("text"), sample_chars).alias("text"))
     return fit_spans([r.text for r in texts.where(F.col("text").rlike("[0-9@]")).collect()])
 
 

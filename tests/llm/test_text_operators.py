@@ -301,3 +301,38 @@ def test_pipeline_stages(spark, documents, empty):
             assert docs.columns == documents.columns
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
         assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_remembered_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(language, "_KEEP_BYTES", 30_000)
+    model = language.fit_chains([("the house stands near the river", "en"), ("la casa queda cerca del puente", "es")] * 5)
+    texts = [f"the house{'xy' * i} stands{i} near" for i in range(900)]  # made-up words of growing length
+    plain = [model.__class__(*model.__getstate__()).predict([t])[0] for t in texts[::100]]
+    found = [model.predict(texts[i:i + 10]) for i in range(0, 900, 10)]
+    for (lang, score, changes), wanted in zip([f for group in found for f in group][::100], plain, strict=True):
+        assert (lang, changes) == (wanted[0], wanted[2]) and abs(score - wanted[1]) < 1e-9
+    assert sum(len(w) for w in model.known) < 60_000 and len(model.scores) < 2000
+
+
+def test_training_pieces_come_from_the_whole_text(spark):
+    from basketflow.llm.sampling import sample_pieces
+
+    text = "".join(f"{i:05d}" for i in range(4000))
+    found = [r[0] for r in spark.createDataFrame([(text,), ("short",), ("",), (None,)], "t string").select(sample_pieces(F.col("t"), 800)).collect()]
+    pieces = found[0].split("\n")
+    assert found[1:] == ["short", "", None] and all(p in text for p in pieces) and len(found[0]) <= 808
+    assert max(map(text.index, pieces)) > 10_000
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    import corpus_pipeline
+
+    # Made-up documents whose columns are named like results of the stages.
+    rows = [(i, t, "en", 0.25, "x", [1], "mine") for i, t in enumerate(["the house stands near the river " * 30, "call +1 517 555 4141 now or write to a.b@mail.example.com"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string, repeats array<int>, personal string")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(tuple(r)[2:] for r in kept.collect()) == sorted(r[2:] for r in rows)
+    model_docs = corpus_pipeline.STAGES[0][1](spark, docs.unionByName(docs.withColumn("lang", F.lit("es"))), "")
+    assert all(tuple(r)[3:] == rows[0][3:] for r in model_docs.collect())
