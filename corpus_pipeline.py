@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns what it keeps; :func:`run`
 writes every stage's result as Parquet and reads it back as the next one's input.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``, whatever else these are called; null texts go with
+the first stage, repeated rows count as copies, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,18 +19,27 @@ from basketflow.session import new_output_path, ship_package
 SEQUENCE_TOKENS = 4096
 
 
-def _with_text(docs: DataFrame, found: DataFrame, text: Column) -> DataFrame:
-    """The columns of ``docs`` with a new text and its length."""
-    out = found.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with only ``doc_id`` and ``text`` under their names, so that no result's name can clash."""
+    return docs.select(*[F.col(f"`{c}`").alias(c if c in ("doc_id", "text") else f"_own_{i}") for i, c in enumerate(docs.columns)])
+
+
+def _together(docs: DataFrame, found: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` under their names again, with a new text and its length if one is given."""
+    new = {}
+    if text is not None:
+        found = found.withColumn("_new_text", text)
+        new["text"] = F.col("_new_text")
+        if "n_chars" in docs.columns:
+            new["n_chars"] = F.char_length("_new_text").cast(docs.schema["n_chars"].dataType)
+    own = {c: F.col(c if c in ("doc_id", "text") else f"_own_{i}") for i, c in enumerate(docs.columns)}
+    return found.select(*[{**own, **new}[c].alias(c) for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, and those in which no language has half of the words."""
-    labelled = language.label_languages(docs, language.fit_language_model(docs))
-    return labelled.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    labelled = language.label_languages(_apart(docs), language.fit_language_model(docs))
+    return _together(docs, labelled.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,15 +49,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove later copies of passages of 400 bytes or more; the first copy stays."""
-    found = repeats.find_repeats(docs, keep_first=True)
+    found = repeats.find_repeats(_apart(docs), keep_first=True)
     kept = repeats.whole_characters(repeats.without_ranges(F.col("text"), F.col("repeats")))
-    return _with_text(docs, found, kept)
+    return _together(docs, found, kept)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind, such as ``<email>``."""
-    found = personal_data.mark_personal_data(docs, personal_data.fit_span_model(docs))
-    return _with_text(docs, found, personal_data.redact(F.col("text"), F.col("personal.spans")))
+    found = personal_data.mark_personal_data(_apart(docs), personal_data.fit_span_model(docs))
+    return _together(docs, found, personal_data.redact(F.col("text"), F.col("personal.spans")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
