@@ -10,9 +10,10 @@ catalogue is broadcast when its row count and size are within
 ``max_broadcast_items`` and ``max_broadcast_bytes`` (checked with a count
 first); query rows are scored in chunks sized so one score matrix stays near
 64 MB whatever the catalogue size.  Beyond that, queries and items are cut into
-blocks, block pairs meet in ``cogroup().applyInPandas`` with both sides of a
-group bounded, each group keeps k per query, and a per-query window merges the
-k-per-block candidates.
+blocks that meet in ``cogroup().applyInPandas`` with both sides of a group bounded.
+Items are cut by vector length: every query meets the longest first, and a further
+block only if its lengths can still beat the query's k-th score.  A per-query window
+merges the candidates.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketflow.functions.vectors import as_double_vector
-from basketflow.session import ship_package, spread
+from basketflow.session import materialize, ship_package, spread
 
 DEFAULT_MAX_BROADCAST_ITEMS = 250_000
 DEFAULT_MAX_BROADCAST_BYTES = 256 << 20
@@ -184,15 +185,39 @@ def _broadcast_top_k(q: DataFrame, it: DataFrame, k: int, key_cols: list[str], s
     return q.mapInArrow(score, schema)
 
 
+def length_cuts(items: DataFrame, blocks: int) -> list[float]:
+    """Greatest vector length of each block when items are cut into about equal blocks, the longest vectors first."""
+    if blocks == 1:
+        return [math.inf]
+    shares = [1 - b / blocks for b in range(1, blocks)]
+    return [math.inf, *items.select(_length("_v").alias("_l")).approxQuantile("_l", shares, 0.1 / blocks)]
+
+
+def _length(vector: str) -> F.Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x))
+
+
+def reachable_blocks(queries: DataFrame, cuts: list[float], k: int) -> DataFrame:
+    """Add ``_ib``: one row for each further block that may hold an item better than the query's k-th so far.
+
+    No inner product exceeds the product of both lengths.  ``_found`` and ``_least`` are the number of items that
+    the first block gave the query and the least of their scores.
+    """
+    limits = F.array(*[F.lit(c) for c in cuts])
+    reach = F.filter(F.sequence(F.lit(1), F.lit(len(cuts) - 1)), lambda b: (F.coalesce("_found", F.lit(0)) < k) | (
+        _length("_v") * F.get(limits, b) * (1 + 1e-9) + 1e-12 >= F.col("_least")))
+    return queries.withColumn("_ib", F.explode(reach)).drop("_found", "_least")
+
+
 def _blocked_top_k(q: DataFrame, it: DataFrame, k: int, key_cols: list[str], schema: T.StructType,
                    n_items: int, item_block_rows: int, query_block_rows: int) -> DataFrame:
+    """Score every query with the longest vectors first, and with further blocks only while they can change its list."""
     n_queries = q.count()
     nq = max(1, math.ceil(n_queries / query_block_rows))
-    ni = max(1, math.ceil(n_items / item_block_rows))
-    qb = (q.withColumn("_qb", F.pmod(F.xxhash64(*key_cols), F.lit(nq)))
-          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(ni - 1)))))
-    ib = (it.withColumn("_ib", F.pmod(F.xxhash64("item_id"), F.lit(ni)))
-          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))))
+    cuts = length_cuts(it, max(1, math.ceil(n_items / item_block_rows)))
+    queries = q.withColumn("_qb", F.pmod(F.xxhash64(*key_cols), F.lit(nq)))
+    longer = F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c >= F.col("_l"))
+    items = it.withColumn("_l", _length("_v")).withColumn("_ib", F.greatest(F.size(longer) - 1, F.lit(0))).drop("_l")
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
@@ -211,7 +236,14 @@ def _blocked_top_k(q: DataFrame, it: DataFrame, k: int, key_cols: list[str], sch
             out.append(_emit(chunk[key_cols].reset_index(drop=True), s, ids, k))
         return pd.concat(out, ignore_index=True)
 
-    partial = qb.groupBy("_qb", "_ib").cogroup(ib.groupBy("_qb", "_ib")).applyInPandas(score, schema)
+    def best(asked: DataFrame) -> DataFrame:
+        wanted = asked.select(F.col("_qb").alias("_for"), "_ib").distinct()  # items go only where a query asks for them
+        return asked.groupBy("_qb", "_ib").cogroup(items.join(wanted, "_ib").groupBy("_for", "_ib")).applyInPandas(score, schema)
+
+    partial = materialize(best(queries.withColumn("_ib", F.lit(0))))
+    if len(cuts) > 1:
+        so_far = partial.groupBy(*key_cols).agg(F.count("*").alias("_found"), F.min("score").alias("_least"))
+        partial = partial.unionByName(best(reachable_blocks(queries.join(so_far, key_cols, "left"), cuts, k)))
     w = Window.partitionBy(*key_cols).orderBy(F.col("score").desc(), F.col("item_id").asc())
     ranked = partial.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return ranked.select(*key_cols, (F.col("_r") - 1).cast("int").alias("rank"), "item_id", "score")

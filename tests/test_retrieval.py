@@ -113,3 +113,19 @@ def test_cell_join_path_matches_broadcast_path(spark, clustered):
     a = ann.approx_top_k(qs, index, clustered, k=5, probes=2)
     b = ann.approx_top_k(qs, index, clustered, k=5, probes=2, max_broadcast_items=0)
     assert rows_of(a.select("user_id", "rank", "item_id")) == rows_of(b.select("user_id", "rank", "item_id"))
+
+
+def test_short_vectors_are_not_scored(spark):
+    # Made-up vectors: 40 long ones, and 360 that no query's list can hold.
+    rng = np.random.default_rng(3)
+    mat = np.abs(rng.normal(size=(400, 8))) * np.where(np.arange(400) < 40, 50.0, 0.1)[:, None]
+    items = spark.createDataFrame([(f"i{i:03d}", v.tolist()) for i, v in enumerate(mat)], "item_id string, vector array<double>")
+    queries = spark.createDataFrame([(u, np.abs(rng.normal(size=8)).tolist()) for u in range(30)], "user_id long, vector array<double>")
+    small = dict(max_broadcast_items=0, item_block_rows=40, query_block_rows=10)
+    assert rows_of(retrieval.exact_top_k(queries, items, 5, ["user_id"], **small)) == rows_of(
+        retrieval.exact_top_k(queries, items, 5, ["user_id"]))
+    cuts = retrieval.length_cuts(items.withColumnRenamed("vector", "_v"), 10)
+    found = retrieval.exact_top_k(queries, items, 5, ["user_id"]).groupBy("user_id").agg(
+        F.count("*").alias("_found"), F.min("score").alias("_least"))
+    asked = retrieval.reachable_blocks(queries.withColumnRenamed("vector", "_v").join(found, "user_id"), cuts, 5)
+    assert len(cuts) == 10 and asked.groupBy("user_id").count().agg(F.max("count")).first()[0] in (None, 1)
