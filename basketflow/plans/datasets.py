@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import baskets, curation, splits
+from basketflow.operators import baskets, curation, lost_codes, splits
 from basketflow.session import new_output_path, publish_table, stored_once
 from basketflow.sources.tables import Tables, table_path
 from basketflow.streaming import purchases as purchase_stream
@@ -180,6 +180,14 @@ def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def recover_item_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that lost order lines can take from their product name; publishes the lines with these codes."""
+    lines = publish_table(Datasets(spark, data_dir).lines(), "curated_order_lines")
+    codes = publish_table(lost_codes.codes_by_name(lines), "codes_by_name")
+    publish_table(lost_codes.with_recovered_codes(lines, codes), "recovered_order_lines")
+    return codes
+
+
 def live_purchase_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bring the purchase history up to date with the order stream and publish it.
 
