@@ -27,10 +27,10 @@ from basketflow.functions.codes import code_gtin, code_has_gtin
 class OrderScope:
     """Which orders a job looks at: a registration-date range and three equalities.
 
-    ``None`` for ``business_type_id`` or ``country_id`` drops that condition.
+    ``None`` drops a condition; without ``start`` orders of any date count.
     """
 
-    start: str = "2020-09-01"
+    start: str | None = "2020-09-01"
     end: str = "2021-09-30"
     business_type_id: int | None = 2
     order_status: str | None = "CONFIRMED"
@@ -38,7 +38,8 @@ class OrderScope:
 
     def predicate(self) -> Column:
         d = F.col("registered_date")
-        cond = d.between(F.lit(_dt.date.fromisoformat(self.start)), F.lit(_dt.date.fromisoformat(self.end)))
+        cond = d.isNotNull() if self.start is None else d.between(
+            F.lit(_dt.date.fromisoformat(self.start)), F.lit(_dt.date.fromisoformat(self.end)))
         if self.order_status is not None:
             cond = cond & (F.col("order_status") == F.lit(self.order_status))
         if self.business_type_id is not None:
