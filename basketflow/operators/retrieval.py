@@ -209,6 +209,28 @@ def reachable_blocks(queries: DataFrame, cuts: list[float], k: int) -> DataFrame
     return queries.withColumn("_ib", F.explode(reach)).drop("_found", "_least")
 
 
+def score_block(queries: pd.DataFrame, items: pd.DataFrame, key_cols: list[str], k: int) -> pd.DataFrame:
+    """The k best of ``items`` for each of ``queries``, both small enough for one task; vectors are in ``_v``.
+
+    A query's ``_excl`` lists item ids it must not get, or is null.
+    """
+    if len(queries) == 0 or len(items) == 0:
+        return pd.DataFrame({c: pd.Series(dtype=object) for c in (*key_cols, "rank", "item_id", "score")})
+    items = items.sort_values("item_id", kind="stable").reset_index(drop=True)
+    ids = items["item_id"].to_numpy(dtype=object)
+    mat = _matrix(items["_v"].tolist())
+    out = []
+    step = query_chunk(len(ids))
+    for start in range(0, len(queries), step):
+        chunk = queries.iloc[start:start + step]
+        s = _matrix(chunk["_v"].tolist()) @ mat.T
+        for r, excl in enumerate(chunk["_excl"].tolist()):
+            if excl is not None and len(excl):
+                s[r, np.isin(ids, np.asarray(list(excl), dtype=object))] = -np.inf
+        out.append(_emit(chunk[key_cols].reset_index(drop=True), s, ids, k))
+    return pd.concat(out, ignore_index=True)
+
+
 def _blocked_top_k(q: DataFrame, it: DataFrame, k: int, key_cols: list[str], schema: T.StructType,
                    n_items: int, item_block_rows: int, query_block_rows: int) -> DataFrame:
     """Score every query with the longest vectors first, and with further blocks only while they can change its list."""
@@ -220,21 +242,7 @@ def _blocked_top_k(q: DataFrame, it: DataFrame, k: int, key_cols: list[str], sch
     items = it.withColumn("_l", _length("_v")).withColumn("_ib", F.greatest(F.size(longer) - 1, F.lit(0))).drop("_l")
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        right = right.sort_values("item_id", kind="stable").reset_index(drop=True)
-        ids = right["item_id"].to_numpy(dtype=object)
-        mat = _matrix(right["_v"].tolist())
-        out = []
-        step = query_chunk(len(ids))
-        for start in range(0, len(left), step):
-            chunk = left.iloc[start:start + step]
-            s = _matrix(chunk["_v"].tolist()) @ mat.T
-            for r, excl in enumerate(chunk["_excl"].tolist()):
-                if excl is not None and len(excl):
-                    s[r, np.isin(ids, np.asarray(list(excl), dtype=object))] = -np.inf
-            out.append(_emit(chunk[key_cols].reset_index(drop=True), s, ids, k))
-        return pd.concat(out, ignore_index=True)
+        return score_block(left, right, key_cols, k)
 
     def best(asked: DataFrame) -> DataFrame:
         wanted = asked.select(F.col("_qb").alias("_for"), "_ib").distinct()  # items go only where a query asks for them
