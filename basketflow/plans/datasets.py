@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import baskets, curation, lost_codes, splits
+from basketflow.functions.calendar import month_start, utc_date
+from basketflow.operators import baskets, curation, lost_codes, splits, table_upkeep
 from basketflow.session import new_output_path, publish_table, stored_once
 from basketflow.sources.tables import Tables, table_path
 from basketflow.streaming import purchases as purchase_stream
@@ -201,6 +202,27 @@ def live_purchase_history(spark: SparkSession, data_dir: str, folder: str | None
     return publish_table(purchase_stream.purchase_history(spark, folder), "purchase_history")
 
 
+def refresh_training_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the tables ``train`` and ``test`` up to date with every month of loaded orders; return what each changed.
+
+    A later run with the same ``folder`` only works on order versions it has not seen.  By default a fresh
+    one is used.
+    """
+    t = Tables(spark, data_dir)
+    upkeep = table_upkeep.Upkeep(spark, folder or new_output_path(spark, "training_tables"))
+    month = month_start(utc_date(F.col("loaded_at"))).alias("month")
+    for load in sorted(r["month"] for r in t.fact_orders.select(month).distinct().collect()):
+        first = F.unix_date(F.lit(load))
+        after = F.unix_date(F.add_months(F.lit(load), 1))
+        loaded = t.fact_orders.where((F.col("loaded_at") >= F.timestamp_seconds(first * 86_400))
+                                     & (F.col("loaded_at") < F.timestamp_seconds(after * 86_400)))
+        if upkeep.add_load(load, loaded, t.dim_product):
+            parts = upkeep.current_parts()
+            for name in table_upkeep.TABLES:
+                upkeep.table(name, parts).createOrReplaceTempView(name)
+    return upkeep.log()
+
+
 def popular_items_table(ds: Datasets, k: int = 100) -> DataFrame:
     from basketflow.operators.baselines import popular_items
     return popular_items(ds.train(), k)
