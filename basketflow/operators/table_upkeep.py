@@ -92,9 +92,16 @@ class Upkeep:
         fresh.write.mode("errorifexists").parquet(f"{target}/versions")
 
         before = self.current_parts(loads)
-        changes = materialize(self._changes(known.unionByName(fresh), fresh.select("order_id").distinct(), before))
-        counts = {(r["table_name"], r["part"]): (r["added"], r["removed"]) for r in changes.groupBy("table_name", "part").agg(
-            F.count_if(F.col("new") & ~F.col("old")).alias("added"), F.count_if(F.col("old") & ~F.col("new")).alias("removed")).collect()}
+        versions = known.unionByName(fresh)
+        # A later version can give an order to another customer, so customers of every version count.
+        bought = versions.where(F.col("item_id").isNotNull())
+        customers = materialize(bought.join(fresh.select("order_id"), "order_id", "left_semi").select("user_id").distinct())
+        counts = {}
+        if not customers.isEmpty():
+            changes = materialize(self._changes(versions, customers, before))
+            counts = {(r["table_name"], r["part"]): (r["added"], r["removed"]) for r in changes.groupBy("table_name", "part").agg(
+                F.count_if(F.col("new") & ~F.col("old")).alias("added"),
+                F.count_if(F.col("old") & ~F.col("new")).alias("removed")).collect()}
         changed = [key for key, found in counts.items() if any(found)]
         if changed:
             self._write_parts(changed, changes, before, f"{target}/tables")
@@ -112,10 +119,8 @@ class Upkeep:
     def _part(self) -> F.Column:
         return F.pmod(F.xxhash64("user_id"), F.lit(self.parts)).cast("int").alias("part")
 
-    def _changes(self, versions: DataFrame, touched: DataFrame, before: dict) -> DataFrame:
-        """All pairs that customers of ``touched`` orders had (``old``) or have now (``new``), in either table."""
-        # A later version can give an order to another customer, so customers of every version count.
-        customers = materialize(versions.join(touched, "order_id", "left_semi").select("user_id").distinct())
+    def _changes(self, versions: DataFrame, customers: DataFrame, before: dict) -> DataFrame:
+        """All pairs that ``customers`` had (``old``) or have now (``new``), in either table."""
         newest = versions.groupBy("order_id").agg(F.max("loaded").alias("loaded"))
         purchases = materialize(versions.where(F.col("item_id").isNotNull()).join(customers, "user_id", "left_semi")
                                 .join(newest, ["order_id", "loaded"], "left_semi"))
