@@ -78,7 +78,7 @@ def recommend_per_store(sales: DataFrame, user_vectors: DataFrame, item_vectors:
     ranges = sales.select("partner_id", "item_id").distinct().join(items, "item_id")
     customers = sales.where(F.col("user_id").isNotNull()).select("user_id", "partner_id").distinct()
     unknown = customers.join(vectors, "user_id", "left_anti")
-    shared = unknown.select("partner_id").distinct().join(F.broadcast(vectors.where(F.col("user_id") == OOV_USER)))
+    shared = unknown.select("partner_id").distinct().withColumn("user_id", F.lit(OOV_USER).cast("bigint")).join(vectors, "user_id")
     columns = ["user_id", "partner_id", "shared", "_v"]
     queries = customers.join(vectors, "user_id").withColumn("shared", F.lit(False)).select(*columns).unionByName(
         shared.withColumn("shared", F.lit(True)).select(*columns))
