@@ -24,3 +24,11 @@ def test_hot_key_spreads_over_salts(spark):
     joined = salted_join(large, small, ["k"], salts=8, salt_cols=["v"])
     left = large.withColumn("_salt", F.pmod(F.xxhash64("v"), F.lit(8)))
     assert left.select("_salt").distinct().count() == 8 and joined.count() == 400
+
+
+def test_copies_of_the_small_side_are_not_broadcast(spark):
+    large = spark.createDataFrame([(1, i) for i in range(40)], "k bigint, v bigint")
+    small = spark.createDataFrame([(1, "a")], "k bigint, s string")
+    joined = salted_join(large, small, ["k"], "left", salts=8, salt_cols=["v"])
+    assert joined.count() == 40
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
