@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.llm import (components, language, near_vectors, packing, personal_data, piece_tokens, piecewise, repeats,
+from basketflow.llm import (components, language, near_vectors, packing, personal_data, piece_tokens, piecewise, queries, repeats,
                             section_tokens, simhash, token_files)
 
 DOCUMENTS = "doc_id long, text string, lang string, spans string"  # spans: a column whose name operators also use
@@ -336,3 +336,11 @@ def test_pipeline_stages_keep_columns_of_any_name(spark):
         assert sorted(tuple(r)[2:] for r in kept.collect()) == sorted(r[2:] for r in rows)
     model_docs = corpus_pipeline.STAGES[0][1](spark, docs.unionByName(docs.withColumn("lang", F.lit("es"))), "")
     assert all(tuple(r)[3:] == rows[0][3:] for r in model_docs.collect())
+
+
+def test_piece_query_returns_the_token_ids(spark, scratch):
+    folder = f"{scratch}/pieces-{os.urandom(8).hex()}"
+    spark.createDataFrame([(1, "two words"), (2, None)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.piece_token_ids(spark, folder).collect()}
+    assert len(rows[1].ids) == rows[1].n_tokens > 0 and rows[2].ids == []
+    assert zlib.crc32(np.array(rows[1].ids, "<u4").tobytes()) == rows[1].ids_crc32
