@@ -60,3 +60,10 @@ def test_spread_starts_no_job(spark, sf0001):
         assert list(tracker.getJobIdsForGroup("spread")) == []
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_trainer_accepts_item_codes_with_letters_on_one_side(spark, scratch):
+    root = f"{scratch}/codes-{uuid.uuid4().hex}"
+    for side, code in (("a", "07721601832213"), ("b", "0772160183221X")):
+        export_csv(spark.createDataFrame([(5, code)], "user_id long, item_id string"), f"{root}/{side}")
+    check_same_columns(spark, f"{root}/a", f"{root}/b")
