@@ -129,3 +129,19 @@ def test_short_vectors_are_not_scored(spark):
         F.count("*").alias("_found"), F.min("score").alias("_least"))
     asked = retrieval.reachable_blocks(queries.withColumnRenamed("vector", "_v").join(found, "user_id"), cuts, 5)
     assert len(cuts) == 10 and asked.groupBy("user_id").count().agg(F.max("count")).first()[0] in (None, 1)
+
+
+def test_ranking_holds_little_besides_the_scores():
+    import tracemalloc
+
+    from basketflow.operators.retrieval import top_k_rows
+
+    scores = np.random.default_rng(1).integers(0, 5000, size=(50, 40_000)).astype(float)
+    scores[0, 5:] = -np.inf
+    tracemalloc.start()
+    idx, valid = top_k_rows(scores, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert valid[0].sum() == 5 and valid[1:].all() and peak < scores.nbytes / 2
+    for row in range(1, 50):
+        assert idx[row].tolist() == np.argsort(-scores[row], kind="stable")[:10].tolist()
