@@ -272,3 +272,14 @@ def test_command_line_trainer(spark, scratch, capsys):
         assert os.path.isdir(os.path.join(model, part))
     items = spark.read.parquet(model + "/index_exact")
     assert items.count() == 40 and all(len(r["item_id"]) == 14 for r in items.collect())
+
+
+def test_loss_holds_few_scores_at_once():
+    import tracemalloc
+
+    vectors = np.random.default_rng(1).normal(size=(4096, 4))
+    tracemalloc.start()
+    training.softmax_loss(vectors, vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4096 * 4096 * 4  # all scores of the batch at four bytes each
