@@ -283,3 +283,21 @@ def test_loss_holds_few_scores_at_once():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 4096 * 4096 * 4  # all scores of the batch at four bytes each
+
+
+def test_equal_contexts_are_ranked_once(spark, monkeypatch):
+    from basketflow.plans import training as jobs
+
+    # Made-up purchases for the test; customers 98 and 99 are unknown.
+    rows = spark.createDataFrame([(u, 1, 2, f"i{j}") for u in range(4) for j in range(3)],
+                                 "user_id bigint, dow int, hod int, item_id string")
+    vocab = jobs.id_vocabulary(rows)
+    examples = jobs.index_pairs(rows, vocab).select("u", "i", "dow", "hod")
+    fitted = training.fit_towers(examples, {"user": 4, "item": 3}, training.TowerConfig(kind="query_context", dim=4, epochs=1))
+    ranked, rank = [], jobs.retrieval.exact_top_k
+    monkeypatch.setattr(jobs.retrieval, "exact_top_k", lambda q, *rest: ranked.append(q.count()) or rank(q, *rest))
+    items = vocab.where("feature = 'item_id'").selectExpr("token AS item_id", "idx AS i")
+    asked = spark.createDataFrame([(98, 2, 9), (99, 2, 9), (99, None, 9), (1, 2, 9)], "user_id bigint, dow int, hod int")
+    lists = jobs.context_recommendations(fitted, vocab, items, asked, 2).collect()
+    assert ranked == [3] and len(lists) == 8
+    assert len({(r["rank"], r.item_id, r.score) for r in lists if r.user_id > 4 and r.dow == 2}) == 2
