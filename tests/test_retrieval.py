@@ -95,6 +95,13 @@ def test_index_is_a_lloyd_fixed_point(spark, clustered):
         assert np.allclose(np.stack(grp["vector"].tolist()).mean(axis=0), cents[int(c)], rtol=1e-6, atol=1e-9)
 
 
+def test_index_of_items_in_few_partitions(spark, clustered):
+    """Partitions without items add nothing to the cells."""
+    kept = clustered.where("item_id < 'i0003'").repartition(16, "item_id")
+    index = ann.build_ann_index(kept, cells=2).collect()
+    assert sorted(r.item_id for r in index) == ["i0000", "i0001", "i0002"]
+
+
 def test_all_probes_equals_exact(spark, clustered):
     index = ann.build_ann_index(clustered, cells=6)
     rng = np.random.default_rng(5)
