@@ -69,6 +69,27 @@ def test_tower_gradients(kind):
         assert np.allclose(g, _numeric_grad(loss, dense[name]), atol=1e-3), name
 
 
+def test_repeated_items_are_scored_once():
+    """A batch's loss and gradients are the same when each distinct item is scored once."""
+    rng = np.random.default_rng(4)
+    cfg = training.TowerConfig(kind="full_context", dim=4, temperature=0.5)
+    dense = training.init_dense(cfg, 3, 3)
+    place = rng.integers(0, 5, 40)
+    batch = pd.DataFrame({"dow": rng.integers(0, 7, 40), "hod": rng.integers(0, 24, 40), "cat": place % 3, "brand": place % 2,
+                          "logp": np.log(np.bincount(place)[place] / 40)})
+    users, items = rng.normal(size=(40, 4)), rng.normal(size=(5, 4))
+    logp = batch["logp"].to_numpy()
+    loss, gu, gi, grads = training.batch_step(cfg, dense, users, items[place], batch, logp)
+    distinct = training.distinct_items(batch, place)
+    assert len(distinct[0]) == 5
+    once = training.batch_step(cfg, dense, users, items[place[distinct[0]]], batch, logp, distinct)
+    summed = np.zeros((5, 4))
+    np.add.at(summed, place, gi)
+    assert np.isclose(once[0], loss, rtol=1e-5) and np.allclose(once[1], gu, atol=1e-4)
+    assert np.allclose(once[2], summed[place[distinct[0]]], atol=1e-4)
+    assert all(np.allclose(once[3][name], g, atol=1e-4) for name, g in grads.items())
+
+
 @pytest.mark.parametrize("pooling", ["sum", "mean"])
 def test_matcher_gradients(pooling):
     cfg = pair_matcher.MatcherConfig(dim=4)
