@@ -306,6 +306,24 @@ def test_loss_holds_few_scores_at_once():
     assert peak < 4096 * 4096 * 4  # all scores of the batch at four bytes each
 
 
+def test_training_holds_no_object_for_each_embedding():
+    """A shard's embeddings stay matrices: little more than their own size is held at once."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    cfg, n = training.TowerConfig(dim=4, optimizer=Optimizer("sgd", 0.1), batch_size=8), 100_000
+    params = pa.table({"entity": ["user"] * n + ["item"] * 2, "idx": [*range(n), 0, 1],
+                       "vector": [[0.1] * 4] * (n + 2), "state": pa.array([[]] * (n + 2), pa.list_(pa.float64()))})
+    examples = pa.table({"u": [5, 7, 5], "i": [1, 0, 1], "ord": [2, 1, 3]})
+    tracemalloc.start()
+    out = training.train_shard(cfg, {}, {}, 0, 0, examples, params)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert out.num_rows == n + 3 and peak < 6 * n * 4 * 8
+    assert out.column("idx").to_pylist() == [*range(n), 0, 1, 0]
+
+
 def test_equal_contexts_are_ranked_once(spark, monkeypatch):
     from basketflow.plans import training as jobs
 
