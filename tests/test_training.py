@@ -108,6 +108,24 @@ def test_matcher_gradients(pooling):
         assert np.allclose(grads[name], _numeric_grad(loss, params[name]), atol=1e-6), name
 
 
+def test_matcher_keeps_only_the_pairs_of_its_steps(monkeypatch):
+    """An epoch turns only those pairs into Python objects that its batches reach, in their drawn order."""
+    import pyarrow as pa
+
+    cfg = pair_matcher.MatcherConfig(dim=4, batch_size=2, steps_per_epoch=3)
+    params = pair_matcher.init_params(50, cfg)
+    state = {k: cfg.optimizer.init_state(v.shape) for k, v in params.items()}
+    pairs = pd.DataFrame({"tokens_a": [[j] for j in range(2, 42)], "tokens_b": [[2]] * 40, "target": [0, 1] * 20,
+                          "ord": [*range(40, 0, -1)]})
+    held, train = [], pair_matcher.train_rows
+    monkeypatch.setattr(pair_matcher, "train_rows", lambda p, s, c, pdf, step: held.append(len(pdf)) or train(p, s, c, pdf, step))
+    shared = type("Shared", (), {"value": (params, state, cfg, 0)})
+    out = {r["name"]: r["values"] for r in pair_matcher._shard_runner(shared)(pa.Table.from_pandas(pairs)).to_pylist()}
+    assert held == [6]
+    whole = train(params, state, cfg, pairs.sort_values("ord"), 0)
+    assert np.allclose(out["E"][:200], whole[0]["E"].reshape(-1)) and np.isclose(out["loss"][0], whole[2] / 3)
+
+
 @pytest.mark.parametrize("name", sorted(STATE_SLOTS))
 def test_optimizers_descend(name):
     opt = Optimizer(name, 0.1)
