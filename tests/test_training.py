@@ -90,6 +90,35 @@ def test_repeated_items_are_scored_once():
     assert all(np.allclose(once[3][name], g, atol=1e-4) for name, g in grads.items())
 
 
+def test_repeated_queries_are_scored_once():
+    """A batch's loss and gradients are the same when each distinct query is scored once."""
+    rng = np.random.default_rng(4)
+    cfg = training.TowerConfig(kind="query_context", dim=4, temperature=0.5)
+    dense = training.init_dense(cfg)
+    place = rng.integers(0, 5, 40)
+    batch = pd.DataFrame({"dow": place % 7, "hod": place % 24})
+    users, items = rng.normal(size=(5, 4)), rng.normal(size=(40, 4))
+    loss, gu, gi, grads = training.batch_step(cfg, dense, users[place], items, batch)
+    queries = training.distinct_queries(batch, place)
+    assert len(queries[0]) == 5
+    once = training.batch_step(cfg, dense, users[place[queries[0]]], items, batch, queries=queries)
+    summed = np.zeros((5, 4))
+    np.add.at(summed, place, gu)
+    assert np.isclose(once[0], loss, rtol=1e-5) and np.allclose(once[2], gi, atol=1e-4)
+    assert np.allclose(once[1], summed[place[queries[0]]], atol=1e-4)
+    assert all(np.allclose(once[3][name], g, atol=1e-4) for name, g in grads.items())
+
+
+def test_shards_are_merged_in_one_pass(spark):
+    """Rows trained in several shards become their mean, others carry over, also without optimizer state."""
+    schema = "entity string, idx bigint, vector array<double>, state array<double>"
+    before = spark.createDataFrame([(e, i, [0.0, float(i)], []) for e in ("user", "item") for i in range(3)], schema)
+    trained = spark.createDataFrame([("item", 1, [1.0, 2.0], []), ("item", 1, [3.0, 6.0], []), ("user", 2, [5.0, 5.0], [])], schema)
+    merged = {(r.entity, r.idx): r.vector for r in training.merge_shards(before, trained, 9).collect()}
+    assert merged == {("user", 0): [0, 0], ("user", 1): [0, 1], ("user", 2): [5, 5],
+                      ("item", 0): [0, 0], ("item", 1): [2, 4], ("item", 2): [0, 2]}
+
+
 @pytest.mark.parametrize("pooling", ["sum", "mean"])
 def test_matcher_gradients(pooling):
     cfg = pair_matcher.MatcherConfig(dim=4)
