@@ -151,6 +151,16 @@ def test_id_code_round_trip():
     assert (token_files.decode_ids(*token_files.encode_ids(ids), len(ids)) == ids).all()
 
 
+def test_ids_of_a_vocabulary_are_ranked_without_sorting_them(monkeypatch):
+    """Counting small ids in a table gives the bytes that sorting all ids gives."""
+    ids = np.random.default_rng(5).zipf(1.2, 100_000).clip(max=70_000).astype("<u4")
+    monkeypatch.setattr(token_files, "COUNTED_IDS", 0)
+    by_sorting = token_files.encode_ids(ids)
+    monkeypatch.undo()
+    monkeypatch.setattr(np, "unique", None)
+    assert token_files.encode_ids(ids) == by_sorting
+
+
 def test_pieces_equal_sentencepiece(documents, empty):
     from sentencepiece import SentencePieceProcessor
 
