@@ -152,3 +152,17 @@ def test_ranking_holds_little_besides_the_scores():
     assert valid[0].sum() == 5 and valid[1:].all() and peak < scores.nbytes / 2
     for row in range(1, 50):
         assert idx[row].tolist() == np.argsort(-scores[row], kind="stable")[:10].tolist()
+
+
+def test_probed_cells_are_scored_by_matrix_products():
+    rng = np.random.default_rng(3)
+    items, queries = rng.normal(size=(40, 4)), rng.normal(size=(9, 4))
+    items[31] = items[2]  # equal scores in different cells go to the smaller place
+    cells = rng.integers(0, 5, 40)
+    cells[[2, 31]] = 3, 1
+    chosen = np.array([[3, 1], [1, 3], [0, 1], [4, 2], [1, 0], [3, 4], [2, 3], [1, 3], [3, 1]])
+    scores, places = ann.probed_scores(queries, items, [np.flatnonzero(cells == c) for c in range(5)], chosen)
+    best, valid = retrieval.top_k_rows(scores, 40, places)
+    for r, probed in enumerate(chosen):
+        wanted = sorted(np.flatnonzero(np.isin(cells, probed)), key=lambda i: (-round(items[i] @ queries[r], 9), i))
+        assert places[r, best[r][valid[r]]].tolist() == wanted
